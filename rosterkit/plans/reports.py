@@ -199,4 +199,5 @@ def peer_comparison_batch(clean: DataFrame, requests: DataFrame, as_of: dt.date
     """The peer comparison for every request whose ID matches an employee."""
     compared = compare_subjects(clean, requests, as_of)
     compared = broadcast_if_small(compared)
-    return requests.select("request_id", S.KEY).join(compared, S.KEY, "inner")
+    joined = requests.select("request_id", S.KEY).join(compared, S.KEY, "inner")
+    return joined.select("request_id", S.KEY, "metric", "subject_value", "peer_mean", "peer_count")

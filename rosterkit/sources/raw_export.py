@@ -40,18 +40,22 @@ def _typed_columns(schema: T.StructType, kind: type) -> list[str]:
     return [f.name for f in schema.fields if f.name in RECORD_COLUMNS and isinstance(f.dataType, kind)]
 
 
+def mark_raw_missing(df: DataFrame) -> DataFrame:
+    """Missing tokens and NaN as null in the record columns of raw rows."""
+    return mark_missing(
+        df,
+        _typed_columns(RAW_SCHEMA, T.StringType),
+        _typed_columns(RAW_SCHEMA, T.DoubleType),
+    )
+
+
 def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw export with its declared schema, missing tokens and NaN as null.
 
     Every row is kept, copies included; ``line_no`` carries the feed order that
     every later "first" refers to.
     """
-    df = spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
-    return mark_missing(
-        df,
-        _typed_columns(RAW_SCHEMA, T.StringType),
-        _typed_columns(RAW_SCHEMA, T.DoubleType),
-    )
+    return mark_raw_missing(spark.read.schema(RAW_SCHEMA).format(fmt).load(path))
 
 
 def read_raw_csv(spark: SparkSession, path: str, order_col: str = "line_no") -> DataFrame:
@@ -72,7 +76,7 @@ def read_raw_csv(spark: SparkSession, path: str, order_col: str = "line_no") ->
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    tokens = [t for t in MISSING_TOKENS]
+    tokens = list(MISSING_TOKENS)
     casts = {}
     for f in RAW_RECORD_SCHEMA.fields:
         marked = null_if_token(F.col(f.name), tokens)
