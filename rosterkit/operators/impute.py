@@ -21,7 +21,8 @@ def group_medians(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
     """One row per non-null ``by`` value with the exact median of each column.
 
     The median is the middle non-null value, or the mean of the two middle
-    values for an even count; a column with no value in the group is null.
+    values for an even count; a column with no value in the group is null,
+    and a group with no value in any column has no row.
     """
     cols = list(cols)
     measures = F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])
