@@ -27,11 +27,17 @@ def parse_date_strict(col: Column, fmt: str = "yyyy-MM-dd", name: str = "date")
     whatever the session's ANSI setting, so a bad export never publishes.
     """
     text = strip_edges(col)
-    parsed = F.try_to_date(text, fmt)
     shape = _iso_shape(fmt)
-    valid = parsed.isNotNull() if shape is None else parsed.isNotNull() & text.rlike(shape)
+    if shape is None:
+        parsed = F.try_to_date(text, fmt)
+        valid = parsed.isNotNull()
+    else:
+        # For text of exactly this digit layout the plain cast is the same
+        # calendar check as the pattern, and cheaper.
+        parsed = text.try_cast("date")
+        valid = text.rlike(shape) & parsed.isNotNull()
     message = F.concat(F.lit(f"invalid {name} text (expected {fmt}): "), text)
-    return F.when(col.isNull(), F.lit(None).cast("date")).when(valid, parsed).otherwise(
+    return F.when(valid, parsed).when(col.isNull(), F.lit(None).cast("date")).otherwise(
         F.raise_error(message).cast("date")
     )
 

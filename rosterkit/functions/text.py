@@ -18,9 +18,17 @@ EDGE_SPACE_CLASS = (
 EDGE_SPACE_PATTERN = f"^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$"
 
 
+# The same characters as a plain set, for trimming without a regular expression.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_edges(col: Column) -> Column:
     """Remove edge white space; inner spaces, case and null are kept."""
-    return F.regexp_replace(col, EDGE_SPACE_PATTERN, "")
+    return F.btrim(col, F.lit(EDGE_SPACE_CHARS))
 
 
 def normalize_category(col: Column) -> Column:

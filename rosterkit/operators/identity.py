@@ -2,9 +2,11 @@
 
 Everything here is set-based. Per-key facts come from ``groupBy(key)``
 aggregates, which combine map-side, so a placeholder key that covers a large
-share of all rows never lands whole in one task; per-row decisions come from
-joining rows with those facts (adaptive execution splits a skewed key's join
-partition). No window is partitioned by the key over row-level data.
+share of all rows never lands whole in one task. Per-row decisions come from
+joining rows with the facts of repeated keys only: broadcast when that table
+is small enough (checked), so the rows are not shuffled at all, otherwise a
+shuffle join whose skewed key partition adaptive execution splits. No window
+is partitioned by the key over row-level data.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.operators.joins import broadcast_if_small
 from rosterkit.operators.sequence import number_rows
 
 SAME_PERSON = "same_person"
@@ -98,7 +101,7 @@ def key_profile(df: DataFrame, key: str, identity: str, order: str, completeness
 def classify_rows(df: DataFrame, key: str, identity: str, order: str, completeness: str) -> DataFrame:
     """Attach to each row its ``action`` (keep, drop or rekey) and the first
     ``order`` of its key (``first_order``)."""
-    profile = key_profile(df, key, identity, order, completeness)
+    profile = broadcast_if_small(key_profile(df, key, identity, order, completeness))
     joined = df.join(profile, key, "left")
     action = (
         F.when(F.col("first_order").isNull(), F.lit(KEEP))

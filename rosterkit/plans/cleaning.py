@@ -9,13 +9,15 @@ Order of steps is part of the meaning:
    new IDs for the later rows of an ID shared by different people;
 5. check that IDs are unique and present, then write.
 
-Plan shape at scale: two scans of the raw table for the small results (the
-median table, one row per department, and the largest ID number, which reads
-the ID column only) and one full pass that shuffles rows once by their value
-(exact copies, combined map-side) and once by ID (the join with per-ID facts,
-whose skewed placeholder partition adaptive execution splits). That pass is
-staged as Parquet under the shared checkpoint folder so that numbering new IDs,
-the uniqueness check and the final write read it instead of recomputing it.
+Plan shape at scale: one scan of the raw table for the median table (one row
+per department, broadcast) and one full pass that shuffles rows once, by their
+value, to drop exact copies (combined map-side, so even a huge group of copies
+costs one row per partition). That result is staged once as Parquet under the
+shared checkpoint folder. Per-ID facts are aggregated from a column-pruned read
+of it and joined back, broadcast when the table of repeated IDs is small
+enough, so rows are not shuffled by ID; only the re-keyed rows are sorted, to
+number their new IDs. The uniqueness check and the final write read the staged
+copy instead of recomputing the pipeline.
 """
 
 from __future__ import annotations
@@ -64,7 +66,9 @@ def standardize_columns(df: DataFrame) -> DataFrame:
         df.transform(normalize_categories, S.CATEGORY_COLUMNS)
         .transform(map_synonyms, S.SYNONYMS)
         .transform(fill_constant, {"Resigned": S.RESIGNED_DEFAULT})
-        .transform(strip_strings, S.RAW_TEXT_COLUMNS)
+        # The category columns are already stripped (lower-casing and recoding
+        # to canonical values add no edge white space), so only the others are.
+        .transform(strip_strings, [c for c in S.RAW_TEXT_COLUMNS if c not in S.CATEGORY_COLUMNS])
         .transform(parse_currency, S.SALARY_COLUMN)
         .transform(null_out_of_range, S.RANGE_BOUNDS)
         .transform(clamp_lower, S.OVERTIME_COLUMN, 0.0)
@@ -99,20 +103,27 @@ def deduplicate(imputed: DataFrame) -> DataFrame:
 
 
 class CleaningRun:
-    """The stages of one cleaning run over a raw export, built lazily.
-
-    Each stage is a DataFrame; the median table is computed once and
-    broadcast (its size is checked), the largest ID number is computed once.
+    """The stages of one cleaning run over a raw export.
+
+    Stages are DataFrames built on first use. The median table is computed
+    once and broadcast behind a size check. The de-duplicated rows, which
+    several later steps read, are staged once as Parquet under the shared
+    checkpoint folder (``staged``); the per-ID facts, the largest ID number,
+    the re-keying and the uniqueness check then read that copy, column-pruned,
+    instead of re-running the scan, the imputation and the shuffle.
     """
 
     def __init__(self, raw: DataFrame):
         self.raw = raw
+        self.spark = raw.sparkSession
         self._standardized = None
         self._imputed = None
         self._deduplicated = None
+        self._staged = None
         self._classified = None
         self._max_suffix = None
         self._max_suffix_known = False
+        self._staged_paths: list[str] = []
 
     @property
     def standardized(self) -> DataFrame:
@@ -128,21 +139,34 @@ class CleaningRun:
 
     @property
     def deduplicated(self) -> DataFrame:
+        """Exact copies dropped, with ``null_count`` (lazy, not staged)."""
         if self._deduplicated is None:
             self._deduplicated = deduplicate(self.imputed)
         return self._deduplicated
 
+    @property
+    def staged(self) -> DataFrame:
+        """The de-duplicated rows, written once and read back."""
+        if self._staged is None:
+            path = scratch_path(self.spark, "deduplicated")
+            self._staged_paths.append(path)
+            self.deduplicated.write.mode("overwrite").parquet(path)
+            self._staged = self.spark.read.parquet(path)
+        return self._staged
+
     @property
     def classified(self) -> DataFrame:
         """Kept rows with ``first_order`` of their key and their ``action``."""
         if self._classified is None:
-            self._classified = classify_rows(self.deduplicated, S.KEY, S.IDENTITY, ORDER, "null_count")
+            self._classified = classify_rows(self.staged, S.KEY, S.IDENTITY, ORDER, "null_count")
         return self._classified
 
     def max_suffix(self) -> int | None:
-        """Largest number after ``EMP`` among the stripped IDs of all raw rows."""
+        """Largest number after ``EMP`` among the stripped IDs of all raw rows
+        (copies share their IDs, so the de-duplicated rows hold the same set)."""
         if not self._max_suffix_known:
-            row = max_key_suffix(self.standardized.select(S.KEY), S.KEY, S.KEY_PREFIX).first()
+            source = self.staged if self._staged is not None else self.standardized
+            row = max_key_suffix(source.select(S.KEY), S.KEY, S.KEY_PREFIX).first()
             self._max_suffix = row["max_suffix"]
             self._max_suffix_known = True
         return self._max_suffix
@@ -156,24 +180,24 @@ class CleaningRun:
     def kept_reentries(self) -> DataFrame:
         return keep_most_complete(self.deduplicated, S.KEY, S.IDENTITY, ORDER, "null_count")
 
-    def rekeyed(self, classified: DataFrame | None = None) -> DataFrame:
+    def rekeyed(self) -> DataFrame:
         """``line_no``, ``old_id``, ``new_id`` of every re-keyed row."""
-        rows = (classified if classified is not None else self.classified).where(F.col("action") == REKEY)
+        rows = self.classified.where(F.col("action") == REKEY)
         renamed = assign_new_keys(
             rows.select(ORDER, S.KEY, "first_order"), S.KEY, ORDER, "first_order", S.KEY_PREFIX, self.max_suffix()
         )
         return renamed.select(ORDER, F.col("old_key").alias("old_id"), F.col(S.KEY).alias("new_id"))
 
-    def resolved(self, classified: DataFrame | None = None) -> DataFrame:
+    def resolved(self) -> DataFrame:
         """``line_no`` and the 19 record columns of every surviving row."""
-        rows = classified if classified is not None else self.classified
-        return resolve_keys(rows, S.KEY, ORDER, S.KEY_PREFIX, self.max_suffix()).select(ORDER, *S.RECORD_COLUMNS)
+        return resolve_keys(self.classified, S.KEY, ORDER, S.KEY_PREFIX, self.max_suffix()).select(
+            ORDER, *S.RECORD_COLUMNS
+        )
 
-    def reconciliation(self, classified: DataFrame | None = None) -> DataFrame:
+    def reconciliation(self) -> DataFrame:
         """One row accounting for every raw row, computed in one pass."""
-        rows = classified if classified is not None else self.classified
         tally = self.raw.select(F.lit(1).alias("__raw"), F.lit(None).cast("string").alias("action")).unionByName(
-            rows.select(F.lit(0).alias("__raw"), "action")
+            self.classified.select(F.lit(0).alias("__raw"), "action")
         )
         raw_rows = F.sum("__raw").cast("bigint")
         kept_rows = F.count_if(F.col("__raw") == 0).cast("bigint")
@@ -185,21 +209,26 @@ class CleaningRun:
             F.count_if(F.col("action").isin(KEEP, REKEY)).cast("bigint").alias("cleaned_rows"),
         )
 
+    def remove_staged(self) -> None:
+        """Delete the staged copies this run wrote."""
+        for path in self._staged_paths:
+            remove_path(self.spark, path)
+        self._staged_paths = []
+        self._staged = None
+        self._classified = None
+
 
 def clean_to_path(spark: SparkSession, raw: DataFrame, out_path: str, fmt: str = "parquet") -> DataFrame:
     """Clean ``raw`` and write the 19-column table to ``out_path``, replacing
     earlier output. Fails, writing nothing, on a bad date or a repeated or
     null ID. Returns the written table read back."""
     run = CleaningRun(raw)
-    staging = scratch_path(spark, "cleaning")
     try:
-        run.classified.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        cleaned = run.resolved(staged).select(*S.RECORD_COLUMNS)
+        cleaned = run.resolved().select(*S.RECORD_COLUMNS)
         raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
         write_table(cleaned, out_path, fmt)
     finally:
-        remove_path(spark, staging)
+        run.remove_staged()
     return read_cleaned(spark, out_path, fmt)
 
 

@@ -38,12 +38,15 @@ def test_features_run_without_a_shuffle(spark):
 
 def test_cleaning_plan_has_no_python_and_no_unpartitioned_row_window(spark):
     run = cleaning.CleaningRun(mark_raw_missing(raw_rows(spark, [{}, {"Employee_ID": "EMP1002"}])))
-    plan = _plan(run.classified)
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    windows = [line for line in plan.splitlines() if "Window [" in line]
+    imputed = _plan(run.imputed)
+    windows = [line for line in imputed.splitlines() if "Window [" in line]
     assert windows, "the median histogram is ranked with partitioned windows"
     assert all(not re.search(r"\], \[\](, |$)", line) for line in windows)
-    assert all("Employee_ID" not in line.split("windowspecdefinition(")[1].split(",")[0] for line in windows)
+    classified = _plan(run.classified)
+    assert "Window [" not in classified
+    for plan in (imputed, classified, _plan(run.resolved())):
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    run.remove_staged()
 
 
 def test_cohort_filters_reach_the_scan(spark, scratch):
