@@ -130,6 +130,11 @@ def imputed_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.imputed.select(ORDER, S.IMPUTE_BY, *S.IMPUTED_COLUMNS)
 
 
+def imputation_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact department medians that fill gaps in the five measures."""
+    return cleaning.department_medians(cleaning.standardize_raw(_raw(spark, tables_dir)))
+
+
 def row_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells per row after standardization and imputation."""
     run = cleaning.CleaningRun(_raw(spark, tables_dir))

@@ -206,6 +206,13 @@ IMPUTED_MEASURES_SQL = (
     _BASE + f"\nSELECT line_no, Department, {', '.join(S.IMPUTED_COLUMNS)} FROM imp"
 )
 
+IMPUTATION_MEDIANS_SQL = (
+    _BASE
+    + "\nSELECT Department, "
+    + ", ".join(f'"med_{i}" AS "{c}"' for i, c in enumerate(S.IMPUTED_COLUMNS))
+    + " FROM med"
+)
+
 ROW_NULL_COUNTS_SQL = _BASE + f"\nSELECT line_no, ({_NULL_COUNT})::BIGINT AS null_count FROM imp"
 
 DISTINCT_ROWS_SQL = _CLEANING + "\nSELECT line_no, Employee_ID FROM dedup"

@@ -22,6 +22,7 @@ CASES = [
     (jobs.parsed_dates, sql.PARSED_DATES_SQL),
     (jobs.department_spellings, sql.DEPARTMENT_SPELLINGS_SQL),
     (jobs.imputed_measures, sql.IMPUTED_MEASURES_SQL),
+    (jobs.imputation_medians, sql.IMPUTATION_MEDIANS_SQL),
     (jobs.row_null_counts, sql.ROW_NULL_COUNTS_SQL),
     (jobs.distinct_rows, sql.DISTINCT_ROWS_SQL),
     (jobs.repeated_ids, sql.REPEATED_IDS_SQL),
