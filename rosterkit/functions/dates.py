@@ -61,6 +61,6 @@ def mean_date_ntz(col: Column) -> Column:
     total_micros = F.sum(days).cast("decimal(38,0)") * F.lit(_MICROS_PER_DAY).cast("decimal(38,0)")
     # Exact floor division: subtract the remainder so the quotient is whole.
     micros = ((total_micros - F.pmod(total_micros, count)) / count).cast("bigint")
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     seconds = (micros.cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
     return F.when(F.count(days) > 0, epoch + F.make_dt_interval(secs=seconds))

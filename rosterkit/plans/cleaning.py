@@ -244,6 +244,14 @@ def clean_employees(spark: SparkSession, raw_path: str, out_path: str, fmt: str
     return clean_to_path(spark, read_raw_export(spark, raw_path), out_path, fmt)
 
 
+def clean_csv_export(spark: SparkSession, csv_path: str, out_path: str, fmt: str = "parquet") -> DataFrame:
+    """Clean a headed CSV export of the 19 record columns; "first" follows
+    the rows' position in the files."""
+    from rosterkit.sources.raw_export import read_raw_csv
+
+    return clean_to_path(spark, read_raw_csv(spark, csv_path), out_path, fmt)
+
+
 def department_spellings(raw: DataFrame) -> DataFrame:
     """Each distinct raw department text (missing values together as null),
     the department it cleans to and how many rows carry it.
