@@ -35,11 +35,12 @@ def number_rows(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
+    # Without a fixed count, adaptive execution may merge neighbouring ranges;
+    # merged partitions still follow the order, so the numbering holds.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("__row_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
