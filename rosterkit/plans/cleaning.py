@@ -43,6 +43,7 @@ from rosterkit.operators.identity import (
     resolve_keys,
 )
 from rosterkit.operators.impute import group_medians, impute_group_median
+from rosterkit.operators.partitioning import spread_narrow_input
 from rosterkit.operators.standardize import (
     clamp_lower,
     fill_constant,
@@ -114,7 +115,7 @@ class CleaningRun:
     """
 
     def __init__(self, raw: DataFrame):
-        self.raw = raw
+        self.raw = spread_narrow_input(raw)
         self.spark = raw.sparkSession
         self._standardized = None
         self._imputed = None
@@ -274,7 +275,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     filled by cleaning, counted over every raw row in one aggregate."""
     cols = S.RECORD_COLUMNS
     raw_null = {f"__raw_null_{i}": F.col(c).isNull() for i, c in enumerate(cols)}
-    standardized = standardize_columns(raw.withColumns(raw_null))
+    standardized = standardize_columns(spread_narrow_input(raw).withColumns(raw_null))
     std_null = {f"__std_null_{i}": F.col(c).isNull() for i, c in enumerate(cols)}
     final = impute_departments(standardized.withColumns(std_null))
     aggs = []

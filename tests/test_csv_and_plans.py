@@ -57,3 +57,15 @@ def test_cohort_filters_reach_the_scan(spark, scratch):
     assert "PushedFilters: [IsNotNull(Department), EqualTo(Department,x)]" in plan
     assert "ReadSchema: struct<Employee_ID:string,Department:string,Hire_Date:date,Last_Promotion_Date:date>" in plan
     assert [c for c in RECORD_COLUMNS if c == "Department"]
+
+
+def test_spread_only_touches_narrow_inputs(spark):
+    from rosterkit.operators.partitioning import spread_narrow_input
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    spread = spread_narrow_input(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_narrow_input(wide) is wide
