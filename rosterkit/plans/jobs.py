@@ -25,7 +25,7 @@ from rosterkit.operators.standardize import (
     strip_strings,
 )
 from rosterkit.plans import cleaning, features, reports
-from rosterkit.session import output_root
+from rosterkit.session import is_complete_output, output_root
 from rosterkit.sources.csv_io import read_table, write_table
 from rosterkit.sources.raw_export import read_peer_requests, read_raw_export, read_staff_clean
 
@@ -216,12 +216,28 @@ def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_features(spark, _clean(spark, tables_dir), out)
 
 
+def clean_then_derive(
+    spark: SparkSession, raw_export: str, cleaned_path: str, features_path: str, resume: bool = True
+) -> DataFrame:
+    """Clean the raw export into ``cleaned_path``, then derive the feature
+    table into ``features_path`` from the written cleaned table.
+
+    With ``resume``, a cleaned table that was completely written by an
+    earlier run is reused, so a run stopped during the feature step restarts
+    from it instead of cleaning again.
+    """
+    if resume and is_complete_output(spark, cleaned_path):
+        cleaned = cleaning.read_cleaned(spark, cleaned_path)
+    else:
+        cleaned = cleaning.clean_to_path(spark, read_raw_export(spark, raw_export), cleaned_path)
+    return write_features(spark, cleaned, features_path)
+
+
 def clean_and_derive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, write the cleaned table, then derive and write features from the
     written table, so the second step can restart from it."""
     root = output_root(spark)
-    cleaned = cleaning.clean_to_path(spark, _raw(spark, tables_dir), root + "/staff_clean")
-    return write_features(spark, cleaned, root + "/staff_features")
+    return clean_then_derive(spark, raw_path(tables_dir), root + "/staff_clean", root + "/staff_features")
 
 
 def write_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,15 @@ def test_rerun_replaces_output_and_features_restart_from_it(spark, scratch):
     assert again.columns[-6:] == ["Tenure_Years", "Never_Promoted", "Promotion_Waiting_Time",
                                   "Overtime_Percentage", "Age_Group", "Total_Workload"]
     assert features.derive_features(cleaned).count() == 2
+
+
+def test_clean_then_derive_resumes_from_a_written_cleaned_table(spark, scratch, tables_root):
+    from rosterkit.plans.jobs import clean_then_derive, raw_path
+
+    tables = os.path.join(tables_root, "sf0.001")
+    cleaned, feats = f"{scratch}/clean", f"{scratch}/features"
+    first = sorted(map(tuple, clean_then_derive(spark, raw_path(tables), cleaned, feats).collect()))
+    # A stop after the cleaned table was written: the rerun reuses it even if
+    # the raw export can no longer be read.
+    again = clean_then_derive(spark, f"{scratch}/missing_export", cleaned, f"{scratch}/features2")
+    assert sorted(map(tuple, again.collect())) == first
