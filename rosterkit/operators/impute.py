@@ -17,25 +17,29 @@ from pyspark.sql import functions as F
 from rosterkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 
-def group_medians(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
-    """One row per non-null ``by`` value with the exact median of each column.
+def value_histogram(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    """Counts of each non-null value per (group, measure): columns ``g``
+    (group), ``m`` (position of the column in ``cols``), ``v`` and ``n``.
 
-    The median is the middle non-null value, or the mean of the two middle
-    values for an even count; a column with no value in the group is null,
-    and a group with no value in any column has no row.
+    Histograms of disjoint row sets add up, so they can be kept per batch and
+    summed later.
     """
-    cols = list(cols)
     measures = F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])
-    histogram = (
+    return (
         df.where(F.col(by).isNotNull())
         .select(F.col(by).alias("g"), F.inline(measures))
         .where(F.col("v").isNotNull())
         .groupBy("g", "m", "v")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def medians_from_histogram(histogram: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    """Exact medians per group from (possibly several, unioned) histograms."""
+    merged = histogram.groupBy("g", "m", "v").agg(F.sum("n").alias("n"))
     by_value = Window.partitionBy("g", "m").orderBy("v")
     whole = Window.partitionBy("g", "m")
-    ranked = histogram.select(
+    ranked = merged.select(
         "g",
         "m",
         "v",
@@ -60,16 +64,34 @@ def group_medians(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def group_medians(df: DataFrame, by: str, cols: Sequence[str]) -> DataFrame:
+    """One row per non-null ``by`` value with the exact median of each column.
+
+    The median is the middle non-null value, or the mean of the two middle
+    values for an even count; a column with no value in the group is null,
+    and a group with no value in any column has no row.
+    """
+    cols = list(cols)
+    return medians_from_histogram(value_histogram(df, by, cols), by, cols)
+
+
 def impute_group_median(
-    df: DataFrame, by: str, cols: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    df: DataFrame,
+    by: str,
+    cols: Sequence[str],
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """Fill nulls in ``cols`` with the exact median of the row's ``by`` group.
 
     Present values never change, a group with no values keeps its nulls and
-    rows with a null group are left as they are.
+    rows with a null group are left as they are. ``medians`` (as returned by
+    :func:`group_medians`) may be given when they are already known.
     """
     cols = list(cols)
-    medians = group_medians(df, by, cols).select(
+    if medians is None:
+        medians = group_medians(df, by, cols)
+    medians = medians.select(
         F.col(by).alias("__group"), *[F.col(c).alias(f"__median_{i}") for i, c in enumerate(cols)]
     )
     medians = broadcast_if_small(medians, max_broadcast_rows)

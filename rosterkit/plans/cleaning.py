@@ -42,7 +42,7 @@ from rosterkit.operators.identity import (
     raise_unless_unique,
     resolve_keys,
 )
-from rosterkit.operators.impute import group_medians, impute_group_median
+from rosterkit.operators.impute import group_medians, impute_group_median, medians_from_histogram, value_histogram
 from rosterkit.operators.partitioning import spread_narrow_input
 from rosterkit.operators.standardize import (
     clamp_lower,
@@ -82,9 +82,20 @@ def standardize_raw(raw: DataFrame) -> DataFrame:
     return standardize_columns(raw).select(ORDER, *S.RECORD_COLUMNS)
 
 
-def impute_departments(standardized: DataFrame) -> DataFrame:
+def impute_departments(standardized: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Fill the five measures with their exact department medians."""
-    return impute_group_median(standardized, S.IMPUTE_BY, S.IMPUTED_COLUMNS)
+    return impute_group_median(standardized, S.IMPUTE_BY, S.IMPUTED_COLUMNS, medians=medians)
+
+
+def department_histogram(standardized: DataFrame) -> DataFrame:
+    """Value counts of the five measures per department, which add up across
+    disjoint batches of rows."""
+    return value_histogram(standardized, S.IMPUTE_BY, S.IMPUTED_COLUMNS)
+
+
+def medians_from_histograms(histograms: DataFrame) -> DataFrame:
+    """Exact department medians from summed histograms."""
+    return medians_from_histogram(histograms, S.IMPUTE_BY, S.IMPUTED_COLUMNS)
 
 
 def department_medians(standardized: DataFrame) -> DataFrame:
@@ -114,8 +125,9 @@ class CleaningRun:
     instead of re-running the scan, the imputation and the shuffle.
     """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, medians: DataFrame | None = None):
         self.raw = spread_narrow_input(raw)
+        self.medians = medians
         self.spark = raw.sparkSession
         self._standardized = None
         self._imputed = None
@@ -135,7 +147,7 @@ class CleaningRun:
     @property
     def imputed(self) -> DataFrame:
         if self._imputed is None:
-            self._imputed = impute_departments(self.standardized)
+            self._imputed = impute_departments(self.standardized, self.medians)
         return self._imputed
 
     @property
@@ -219,11 +231,14 @@ class CleaningRun:
         self._classified = None
 
 
-def clean_to_path(spark: SparkSession, raw: DataFrame, out_path: str, fmt: str = "parquet") -> DataFrame:
+def clean_to_path(
+    spark: SparkSession, raw: DataFrame, out_path: str, fmt: str = "parquet", medians: DataFrame | None = None
+) -> DataFrame:
     """Clean ``raw`` and write the 19-column table to ``out_path``, replacing
     earlier output. Fails, writing nothing, on a bad date or a repeated or
-    null ID. Returns the written table read back."""
-    run = CleaningRun(raw)
+    null ID. Returns the written table read back. ``medians`` may carry the
+    department medians of ``raw`` when they are already known."""
+    run = CleaningRun(raw, medians)
     try:
         cleaned = run.resolved().select(*S.RECORD_COLUMNS)
         raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)

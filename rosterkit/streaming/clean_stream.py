@@ -6,10 +6,13 @@ taken over all rows, the first row of an ID and the numbering of new IDs
 follow ``line_no`` across the feed, and a late row can change all of them.
 So the stream does not keep per-key state; it lands each micro-batch of raw
 rows in a bronze Parquet table (one folder per batch id, overwritten if the
-batch is replayed, so a restart neither loses nor repeats rows) and then
-re-runs the batch cleaning job over the bronze table, replacing the published
+batch is replayed, so a restart neither loses nor repeats rows), together with
+the batch's value histogram of the imputed measures. Histograms of disjoint
+batches add up, so the exact department medians come from the small landed
+histograms instead of a scan of every landed row. The batch cleaning job then
+re-runs over the bronze table with those medians, replacing the published
 output. Late rows are never dropped: there is no watermark. The trigger
-interval sets how often the full rebuild is paid for.
+interval sets how often the rebuild is paid for.
 """
 
 from __future__ import annotations
@@ -57,9 +60,15 @@ def start_clean_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_path)
 
+    histograms_path = bronze_path.rstrip("/") + "_histograms"
+
     def process(batch: DataFrame, batch_id: int) -> None:
         _land(batch, batch_id, bronze_path)
-        cleaned = cleaning.clean_to_path(spark, read_bronze(spark, bronze_path), out_path)
+        landed = spark.read.schema(S.RAW_SCHEMA).parquet(f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
+        standardized = cleaning.standardize_raw(mark_raw_missing(landed))
+        _land(cleaning.department_histogram(standardized), batch_id, histograms_path)
+        medians = cleaning.medians_from_histograms(spark.read.parquet(histograms_path).drop(BATCH_COLUMN))
+        cleaned = cleaning.clean_to_path(spark, read_bronze(spark, bronze_path), out_path, medians=medians)
         if summary_path is not None:
             write_table(reports.department_summary(cleaned), summary_path)
 
