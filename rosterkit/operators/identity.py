@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.operators.joins import broadcast_if_small
+from rosterkit.operators.joins import MAX_BROADCAST_ROWS, join_by_key
 from rosterkit.operators.sequence import number_rows
 
 SAME_PERSON = "same_person"
@@ -95,14 +95,23 @@ def key_profile(df: DataFrame, key: str, identity: str, order: str, completeness
         F.col("__first").alias("first_order"),
         same.alias("same_person"),
         F.col("__best.o").alias("keep_order"),
+        F.col("__rows").alias("key_rows"),
     )
 
 
-def classify_rows(df: DataFrame, key: str, identity: str, order: str, completeness: str) -> DataFrame:
+def classify_rows(
+    df: DataFrame,
+    key: str,
+    identity: str,
+    order: str,
+    completeness: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Attach to each row its ``action`` (keep, drop or rekey) and the first
     ``order`` of its key (``first_order``)."""
-    profile = broadcast_if_small(key_profile(df, key, identity, order, completeness))
-    joined = df.join(profile, key, "left")
+    profile = key_profile(df, key, identity, order, completeness)
+    counts = profile.select(key, F.col("key_rows").alias("__n"))
+    joined = join_by_key(df, profile.drop("key_rows"), key, "left", max_broadcast_rows, counts)
     action = (
         F.when(F.col("first_order").isNull(), F.lit(KEEP))
         .when(F.col("same_person"), F.when(F.col(order) == F.col("keep_order"), F.lit(KEEP)).otherwise(F.lit(DROP)))

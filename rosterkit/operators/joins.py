@@ -22,3 +22,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
         return F.broadcast(cached)
     cached.unpersist()
     return df
+
+
+def join_by_key(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` with ``facts`` (at most one row per key) without letting a
+    hot key land whole in one task.
+
+    Small ``facts`` are broadcast. Otherwise the keys holding more than
+    ``total / max_broadcast_rows`` rows, of which there can be at most
+    ``max_broadcast_rows``, are joined by broadcast and the remaining keys by a
+    shuffle join that no longer has a hot key. ``key_counts`` (columns ``key``
+    and ``__n``) may give the rows per key when they are already known;
+    otherwise they are counted from ``rows``, combining map-side.
+    """
+    cached = facts.cache()
+    if cached.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(cached), key, how)
+    counts = key_counts if key_counts is not None else rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counts = counts.where(F.col(key).isNotNull())
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    threshold = max(1, -(-total // max_broadcast_rows))
+    hot_keys = F.broadcast(counts.where(F.col("__n") > threshold).select(key).cache())
+    hot_facts = F.broadcast(cached.join(hot_keys, key, "left_semi"))
+    cold_facts = cached.join(hot_keys, key, "left_anti")
+    hot = rows.join(hot_keys, key, "left_semi").join(hot_facts, key, how)
+    cold = rows.join(hot_keys, key, "left_anti").join(cold_facts, key, how)
+    return hot.unionByName(cold)

@@ -124,3 +124,30 @@ def test_resolved_keys_are_unique_and_new_keys_exceed_the_maximum(spark, rows, p
     assert len(out) == len(set(out))
     new = sorted(int(k[3:]) for k in out if int(k[3:]) > 1000)
     assert new == list(range(1001, 1001 + len(new)))
+
+
+def test_split_join_matches_a_plain_join_with_a_hot_key(spark):
+    from rosterkit.operators.joins import join_by_key
+
+    # One key holds most rows; a null key and a key without facts are included.
+    keys = ["HOT"] * 40 + [f"K{i}" for i in range(10)] + [None, "NOFACT"]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "pos long, k string")
+    facts = spark.createDataFrame([("HOT", 1)] + [(f"K{i}", i) for i in range(10)], "k string, f long")
+    want = sorted(map(tuple, rows.join(facts, "k", "left").select("pos", "k", "f").collect()), key=str)
+    for limit in (1, 3, 100):
+        got = join_by_key(rows, facts, "k", "left", max_broadcast_rows=limit).select("pos", "k", "f")
+        assert sorted(map(tuple, got.collect()), key=str) == want
+    inner = join_by_key(rows, facts, "k", "inner", max_broadcast_rows=2)
+    assert inner.count() == 50
+
+
+def test_resolution_is_the_same_when_the_profile_is_not_broadcast(spark):
+    rows = [(i, "EMP1000", f"N{i}", float(i), 0) for i in range(30)] + [
+        (100, "EMP5", "A", 1.0, 2),
+        (101, "EMP5", "A", 2.0, 1),
+        (102, "EMP6", "B", 1.0, 0),
+    ]
+    df = spark.createDataFrame(rows, ROWS)
+    small = classify_rows(df, "id", "name", "pos", "nulls", max_broadcast_rows=1)
+    large = classify_rows(df, "id", "name", "pos", "nulls")
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
