@@ -126,7 +126,7 @@ class CleaningRun:
     """
 
     def __init__(self, raw: DataFrame, medians: DataFrame | None = None):
-        self.raw = spread_narrow_input(raw)
+        self.raw = spread_narrow_input(raw, ORDER)
         self.medians = medians
         self.spark = raw.sparkSession
         self._standardized = None
@@ -290,7 +290,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     filled by cleaning, counted over every raw row in one aggregate."""
     cols = S.RECORD_COLUMNS
     raw_null = {f"__raw_null_{i}": F.col(c).isNull() for i, c in enumerate(cols)}
-    standardized = standardize_columns(spread_narrow_input(raw).withColumns(raw_null))
+    standardized = standardize_columns(spread_narrow_input(raw, ORDER).withColumns(raw_null))
     std_null = {f"__std_null_{i}": F.col(c).isNull() for i, c in enumerate(cols)}
     final = impute_departments(standardized.withColumns(std_null))
     aggs = []
