@@ -56,20 +56,18 @@ def group_mean_date(df: DataFrame, by: str, col: str, out: str) -> DataFrame:
     return means.orderBy(F.col(out).desc_nulls_last(), F.col(by).asc())
 
 
-def spread(col: str) -> list[Column]:
-    """Count, mean and sample standard deviation of the non-null values."""
+def spread(col: str, prefix: str) -> list[Column]:
+    """Count, mean and sample standard deviation (n - 1) of the non-null
+    values, as ``<prefix>_count``, ``<prefix>_mean`` and ``<prefix>_stddev``.
+    The deviation is null below two values whatever the session's legacy
+    statistics setting."""
     return [
-        F.count(col).alias("wait_count"),
-        F.avg(col).alias("wait_mean"),
-        F.stddev_samp(col).alias("wait_stddev"),
+        F.count(col).alias(f"{prefix}_count"),
+        F.avg(col).alias(f"{prefix}_mean"),
+        F.when(F.count(col) >= 2, F.stddev_samp(col)).alias(f"{prefix}_stddev"),
     ]
 
 
-def exact_stddev_samp(col: str) -> Column:
-    """Sample standard deviation; null below two values."""
-    return F.when(F.count(col) >= 2, F.stddev_samp(col))
-
-
 def approx_group_medians(
     df: DataFrame, by: str, cols: Sequence[str], outs: Sequence[str], accuracy: int = 10_000
 ) -> DataFrame:

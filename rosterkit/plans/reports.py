@@ -13,6 +13,7 @@ from rosterkit.operators.reports import (
     approx_group_medians,
     cohort_excluding,
     cohort_means,
+    cohort_select,
     group_agg,
     group_count_where,
     group_mean,
@@ -61,19 +62,18 @@ def mean_hire_date_by_department(clean: DataFrame) -> DataFrame:
 
 def cohort_promotion_waits(clean: DataFrame, cohort: str = S.DEFAULT_COHORT, as_of: dt.date = S.AS_OF) -> DataFrame:
     """Employee_ID and promotion waiting time of every member of a department."""
-    return clean.where(F.col(DEPT) == F.lit(cohort)).select(
-        S.KEY, promotion_wait_years(as_of).alias("Promotion_Waiting_Time")
-    )
+    waits = clean.withColumn("Promotion_Waiting_Time", promotion_wait_years(as_of))
+    return cohort_select(waits, {DEPT: cohort}, [S.KEY, "Promotion_Waiting_Time"])
 
 
 def cohort_wait_spread(clean: DataFrame, cohort: str = S.DEFAULT_COHORT, as_of: dt.date = S.AS_OF) -> DataFrame:
     """Count, mean and sample standard deviation of a department's waits."""
-    return cohort_promotion_waits(clean, cohort, as_of).agg(*spread("Promotion_Waiting_Time"))
+    return cohort_promotion_waits(clean, cohort, as_of).agg(*spread("Promotion_Waiting_Time", "wait"))
 
 
 def wait_spread_by_department(clean: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
     """Count, mean and sample standard deviation of waits per department."""
-    return group_agg(clean.withColumn("__wait", promotion_wait_years(as_of)), DEPT, spread("__wait"))
+    return group_agg(clean.withColumn("__wait", promotion_wait_years(as_of)), DEPT, spread("__wait", "wait"))
 
 
 def peers_excluding_subject(

@@ -1,6 +1,5 @@
 """Helpers to compare a Spark result with DuckDB reference SQL."""
 
-import datetime as dt
 import decimal
 import math
 
