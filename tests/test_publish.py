@@ -49,3 +49,17 @@ def test_clean_then_derive_resumes_from_a_written_cleaned_table(spark, scratch,
     # the raw export can no longer be read.
     again = clean_then_derive(spark, f"{scratch}/missing_export", cleaned, f"{scratch}/features2")
     assert sorted(map(tuple, again.collect())) == first
+
+
+def test_empty_export_and_missing_departments(spark, scratch):
+    from rosterkit.plans import reports
+
+    empty = mark_raw_missing(raw_rows(spark, [{}]).limit(0))
+    assert cleaning.clean_to_path(spark, empty, f"{scratch}/empty").count() == 0
+    no_dept = mark_raw_missing(
+        raw_rows(spark, [{"Department": None, "Working_Hours": None}, {"Employee_ID": "EMP2", "Department": "NA"}])
+    )
+    cleaned = cleaning.clean_to_path(spark, no_dept, f"{scratch}/no_dept")
+    rows = {r.Employee_ID: r for r in cleaned.collect()}
+    assert rows["EMP1001"].Working_Hours is None and rows["EMP2"].Department is None
+    assert reports.department_summary(cleaned).count() == 0
