@@ -74,27 +74,51 @@ def max_key_suffix(df: DataFrame, key: str, prefix: str) -> DataFrame:
     return df.agg(F.max(key_suffix(F.col(key), prefix)).cast("bigint").alias("max_suffix"))
 
 
+# Completeness counts occupy the bits above this many; the order value below.
+_PACK_BITS = 56
+
+
+def _packable_order(df: DataFrame, order: str, completeness: str) -> bool:
+    """Whether (completeness, order) fits one bigint: integral, non-negative
+    orders below 2^56 and small completeness counts. Checked on the data with
+    one two-column aggregate."""
+    types = dict(df.dtypes)
+    if types.get(order) not in ("bigint", "int", "smallint", "tinyint"):
+        return False
+    bounds = df.agg(F.min(order), F.max(order), F.max(completeness)).first()
+    low, high, worst = bounds[0], bounds[1], bounds[2]
+    if low is None:
+        return True
+    return low >= 0 and high < (1 << _PACK_BITS) and (worst or 0) < (1 << (62 - _PACK_BITS))
+
+
 def key_profile(df: DataFrame, key: str, identity: str, order: str, completeness: str) -> DataFrame:
     """One row per repeated key with what resolution needs, in one aggregate.
 
-    ``same_person`` holds when the non-null identities are all equal (so the
-    smallest and largest are the same value); ``keep_order`` is the row with
-    the fewest nulls, the earliest among equals.
+    ``same_person`` holds when the key has exactly one distinct non-null
+    identity; ``keep_order`` is the row with the fewest nulls, the earliest
+    among equals. When the order is a small non-negative integer the pair
+    (nulls, order) is packed into one bigint so the whole aggregate runs as a
+    hash aggregate; otherwise it is taken as the smallest struct.
     """
-    best = F.min(F.struct(F.col(completeness).alias("c"), F.col(order).alias("o")))
+    if _packable_order(df, order, completeness):
+        packed = F.shiftleft(F.col(completeness).cast("bigint"), _PACK_BITS) + F.col(order).cast("bigint")
+        best = F.min(packed)
+        keep = F.col("__best").bitwiseAND(F.lit((1 << _PACK_BITS) - 1))
+    else:
+        best = F.min(F.struct(F.col(completeness).alias("c"), F.col(order).alias("o")))
+        keep = F.col("__best.o")
     profile = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.min(order).alias("__first"),
-        F.min(identity).alias("__id_lo"),
-        F.max(identity).alias("__id_hi"),
+        F.count_distinct(F.col(identity)).alias("__names"),
         best.alias("__best"),
     )
-    same = F.col("__id_lo").isNotNull() & (F.col("__id_lo") == F.col("__id_hi"))
     return profile.where(F.col("__rows") > 1).select(
         key,
         F.col("__first").alias("first_order"),
-        same.alias("same_person"),
-        F.col("__best.o").alias("keep_order"),
+        (F.col("__names") == 1).alias("same_person"),
+        keep.cast(df.schema[order].dataType).alias("keep_order"),
         F.col("__rows").alias("key_rows"),
     )
 

@@ -151,3 +151,17 @@ def test_resolution_is_the_same_when_the_profile_is_not_broadcast(spark):
     small = classify_rows(df, "id", "name", "pos", "nulls", max_broadcast_rows=1)
     large = classify_rows(df, "id", "name", "pos", "nulls")
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+
+
+def test_packed_and_struct_completeness_paths_agree(spark):
+    from rosterkit.operators.identity import key_profile
+
+    rows = [(10, "E1", "A", 1.0, 2), (11, "E1", "A", 2.0, 1), (12, "E1", None, 3.0, 1), (13, "E2", "B", 1.0, 0),
+            (14, "E2", "C", 1.0, 0), (15, "E3", "D", 1.0, 0)]
+    packed = spark.createDataFrame(rows, ROWS)
+    # Negative positions do not fit the packed form, so the struct form is used.
+    shifted = spark.createDataFrame([(p - 1000, *rest) for p, *rest in rows], ROWS)
+    a = sorted(tuple(r) for r in key_profile(packed, "id", "name", "pos", "nulls").collect())
+    b = sorted(tuple(r) for r in key_profile(shifted, "id", "name", "pos", "nulls").collect())
+    assert [(k, f + 1000, s, o + 1000, n) for k, f, s, o, n in b] == a
+    assert a == [("E1", 10, True, 11, 3), ("E2", 13, False, 13, 2)]
