@@ -13,11 +13,13 @@ Plan shape at scale: one scan of the raw table for the median table (one row
 per department, broadcast) and one full pass that shuffles rows once, by their
 value, to drop exact copies (combined map-side, so even a huge group of copies
 costs one row per partition). That result is staged once as Parquet under the
-shared checkpoint folder. Per-ID facts are aggregated from a column-pruned read
-of it and joined back, broadcast when the table of repeated IDs is small
-enough, so rows are not shuffled by ID; only the re-keyed rows are sorted, to
-number their new IDs. The uniqueness check and the final write read the staged
-copy instead of recomputing the pipeline.
+shared checkpoint folder. Per-ID facts are aggregated (a hash aggregate) from a
+column-pruned read of it and joined back: broadcast when the table of repeated
+IDs is small enough, so rows are not shuffled by ID, otherwise split so that
+IDs holding many rows are broadcast and only the rest are shuffled. Only the
+re-keyed rows are sorted, to number their new IDs. The uniqueness check and the
+final write read the staged copy instead of recomputing the pipeline. An input
+that arrives in fewer partitions than cores is spread first.
 """
 
 from __future__ import annotations
