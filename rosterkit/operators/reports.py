@@ -68,6 +68,17 @@ def spread(col: str, prefix: str) -> list[Column]:
     ]
 
 
+def cohort_spread(df: DataFrame, col: str, prefix: str) -> DataFrame:
+    """One row: count, mean and sample standard deviation of ``col``."""
+    return df.agg(*spread(col, prefix))
+
+
+def group_summary(df: DataFrame, by: str, **named_aggs: Column) -> DataFrame:
+    """Named aggregates per non-null ``by`` value, e.g.
+    ``group_summary(df, "Department", avg_salary=F.avg("Salary"))``."""
+    return group_agg(df, by, [agg.alias(name) for name, agg in named_aggs.items()])
+
+
 def approx_group_medians(
     df: DataFrame, by: str, cols: Sequence[str], outs: Sequence[str], accuracy: int = 10_000
 ) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit import schema as S
-from rosterkit.functions import null_count
+from rosterkit.operators.derive import row_null_count
 from rosterkit.operators.identity import (
     DROP,
     KEEP,
@@ -107,7 +107,7 @@ def department_medians(standardized: DataFrame) -> DataFrame:
 
 def with_null_count(df: DataFrame, out: str = "null_count") -> DataFrame:
     """Missing cells among the 19 record columns of each row."""
-    return df.withColumn(out, null_count([F.col(c) for c in S.RECORD_COLUMNS]))
+    return row_null_count(df, S.RECORD_COLUMNS, out)
 
 
 def deduplicate(imputed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterkit import schema as S
 from rosterkit.functions import bin_values, elapsed_years, floor_decimals, row_sum, safe_share
+from rosterkit.operators import derive
 
 
 def tenure_years(as_of: dt.date = S.AS_OF) -> Column:
@@ -60,5 +61,13 @@ def feature_columns(as_of: dt.date = S.AS_OF) -> dict[str, Column]:
 
 def derive_features(clean: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
     """The 19 cleaned columns unchanged, then the six features: 25 columns."""
-    cols = feature_columns(as_of)
-    return clean.select(*S.RECORD_COLUMNS, *[c.alias(n) for n, c in cols.items()])
+    return (
+        clean.select(*S.RECORD_COLUMNS)
+        .transform(derive.elapsed_years, "Hire_Date", as_of, "Tenure_Years")
+        .transform(derive.null_flag, "Last_Promotion_Date", "Never_Promoted")
+        .transform(derive.elapsed_years_fallback, ["Last_Promotion_Date", "Hire_Date"], as_of, "Promotion_Waiting_Time")
+        .transform(derive.safe_share, "Overtime_Hours", "Working_Hours", "Overtime_Percentage")
+        .transform(derive.floor_decimals, "Overtime_Percentage", 2)
+        .transform(derive.bin_values, "Age", S.AGE_BANDS, "Age_Group")
+        .transform(derive.row_sum, S.WORKLOAD_COLUMNS, "Total_Workload")
+    )

@@ -14,10 +14,12 @@ from rosterkit.operators.reports import (
     cohort_excluding,
     cohort_means,
     cohort_select,
+    cohort_spread,
     group_agg,
     group_count_where,
     group_mean,
     group_mean_date,
+    group_summary,
     point_lookup,
     spread,
 )
@@ -28,15 +30,13 @@ DEPT = "Department"
 
 def department_summary(clean: DataFrame) -> DataFrame:
     """Per department: mean salary, satisfaction and performance, headcount."""
-    return group_agg(
+    return group_summary(
         clean,
         DEPT,
-        [
-            F.avg("Salary").alias("avg_salary"),
-            F.avg("Satisfaction_Score").alias("avg_satisfaction"),
-            F.avg("Performance_Score").alias("avg_performance"),
-            F.count(S.KEY).alias("employee_count"),
-        ],
+        avg_salary=F.avg("Salary"),
+        avg_satisfaction=F.avg("Satisfaction_Score"),
+        avg_performance=F.avg("Performance_Score"),
+        employee_count=F.count(S.KEY),
     )
 
 
@@ -68,7 +68,7 @@ def cohort_promotion_waits(clean: DataFrame, cohort: str = S.DEFAULT_COHORT, as_
 
 def cohort_wait_spread(clean: DataFrame, cohort: str = S.DEFAULT_COHORT, as_of: dt.date = S.AS_OF) -> DataFrame:
     """Count, mean and sample standard deviation of a department's waits."""
-    return cohort_promotion_waits(clean, cohort, as_of).agg(*spread("Promotion_Waiting_Time", "wait"))
+    return cohort_spread(cohort_promotion_waits(clean, cohort, as_of), "Promotion_Waiting_Time", "wait")
 
 
 def wait_spread_by_department(clean: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:

@@ -86,12 +86,20 @@ def read_raw_csv(spark: SparkSession, path: str, order_col: str = "line_no") ->
             casts[f.name] = nan_to_null(marked.try_cast("double"))
         else:
             casts[f.name] = marked.try_cast("double").try_cast(f.dataType)
+    return source_order(df.withColumns(casts), order_col).select(order_col, *RECORD_COLUMNS)
+
+
+def source_order(df: DataFrame, out: str) -> DataFrame:
+    """``out``: each row's place in its input files, as (file, split start,
+    position in the split); ordering by it follows the files' own order.
+
+    Must be applied directly on a file scan, before any shuffle."""
     order = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return df.withColumns(casts).select(order.alias(order_col), *RECORD_COLUMNS)
+    return df.withColumn(out, order)
 
 
 def read_staff_clean(spark: SparkSession, path: str) -> DataFrame:
