@@ -53,3 +53,19 @@ def test_csv_export_cleans_like_the_parquet_export(spark, scratch):
     names = {r.Employee_ID: r.Name for r in from_csv.collect()}
     assert names["EMP1001"] == "Ada Lane"
     assert names["EMP1002"] == "Bo Chen" and names["EMP1004"] == "Cy Diaz"
+
+
+def test_first_row_follows_file_order_across_files(spark, scratch):
+    import os
+
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    # Two made-up files; the same ID names a different person in each.
+    first = "EMP1001,Ada Lane,30,F,FIN,Accountant,5,50000,3,3,40,2,4,2020-01-01,,2,10,3,N"
+    second = "EMP1001,Zed Moor,40,M,IT,Engineer,9,70000,4,4,41,1,5,2019-01-01,,1,12,2,N"
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + first + "\n")
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + second + "\n")
+    cleaned = {r.Name: r.Employee_ID for r in cleaning.clean_csv_export(spark, folder, f"{scratch}/out").collect()}
+    assert cleaned == {"Ada Lane": "EMP1001", "Zed Moor": "EMP1002"}
