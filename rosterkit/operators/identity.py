@@ -78,30 +78,44 @@ def max_key_suffix(df: DataFrame, key: str, prefix: str) -> DataFrame:
 _PACK_BITS = 56
 
 
-def _packable_order(df: DataFrame, order: str, completeness: str) -> bool:
-    """Whether (completeness, order) fits one bigint: integral, non-negative
-    orders below 2^56 and small completeness counts. Checked on the data with
-    one two-column aggregate."""
-    types = dict(df.dtypes)
-    if types.get(order) not in ("bigint", "int", "smallint", "tinyint"):
+def order_fits_packing(order_type: str, low, high, worst) -> bool:
+    """Whether (completeness, order) fits one bigint, given the order's type,
+    its smallest and largest value and the largest completeness count:
+    integral, non-negative orders below 2^56 and small counts."""
+    if order_type not in ("bigint", "int", "smallint", "tinyint"):
         return False
-    bounds = df.agg(F.min(order), F.max(order), F.max(completeness)).first()
-    low, high, worst = bounds[0], bounds[1], bounds[2]
     if low is None:
         return True
     return low >= 0 and high < (1 << _PACK_BITS) and (worst or 0) < (1 << (62 - _PACK_BITS))
 
 
-def key_profile(df: DataFrame, key: str, identity: str, order: str, completeness: str) -> DataFrame:
+def packing_bounds(order: str, completeness: str) -> list[Column]:
+    """The aggregates :func:`order_fits_packing` needs, to fold into another pass."""
+    return [F.min(order).alias("__low"), F.max(order).alias("__high"), F.max(completeness).alias("__worst")]
+
+
+def _packable_order(df: DataFrame, order: str, completeness: str) -> bool:
+    if dict(df.dtypes).get(order) not in ("bigint", "int", "smallint", "tinyint"):
+        return False
+    bounds = df.agg(*packing_bounds(order, completeness)).first()
+    return order_fits_packing(dict(df.dtypes)[order], bounds["__low"], bounds["__high"], bounds["__worst"])
+
+
+def key_profile(
+    df: DataFrame, key: str, identity: str, order: str, completeness: str, packable: bool | None = None
+) -> DataFrame:
     """One row per repeated key with what resolution needs, in one aggregate.
 
     ``same_person`` holds when the key has exactly one distinct non-null
     identity; ``keep_order`` is the row with the fewest nulls, the earliest
     among equals. When the order is a small non-negative integer the pair
     (nulls, order) is packed into one bigint so the whole aggregate runs as a
-    hash aggregate; otherwise it is taken as the smallest struct.
+    hash aggregate; otherwise it is taken as the smallest struct. ``packable``
+    may pass that decision in when it was made in an earlier pass.
     """
-    if _packable_order(df, order, completeness):
+    if packable is None:
+        packable = _packable_order(df, order, completeness)
+    if packable:
         packed = F.shiftleft(F.col(completeness).cast("bigint"), _PACK_BITS) + F.col(order).cast("bigint")
         best = F.min(packed)
         keep = F.col("__best").bitwiseAND(F.lit((1 << _PACK_BITS) - 1))
@@ -130,10 +144,11 @@ def classify_rows(
     order: str,
     completeness: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    packable: bool | None = None,
 ) -> DataFrame:
     """Attach to each row its ``action`` (keep, drop or rekey) and the first
     ``order`` of its key (``first_order``)."""
-    profile = key_profile(df, key, identity, order, completeness)
+    profile = key_profile(df, key, identity, order, completeness, packable)
     counts = profile.select(key, F.col("key_rows").alias("__n"))
     joined = join_by_key(df, profile.drop("key_rows"), key, "left", max_broadcast_rows, counts)
     action = (

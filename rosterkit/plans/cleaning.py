@@ -40,7 +40,10 @@ from rosterkit.operators.identity import (
     drop_exact_duplicates,
     duplicate_keys,
     keep_most_complete,
+    key_suffix,
     max_key_suffix,
+    order_fits_packing,
+    packing_bounds,
     raise_unless_unique,
     resolve_keys,
 )
@@ -138,6 +141,7 @@ class CleaningRun:
         self._classified = None
         self._max_suffix = None
         self._max_suffix_known = False
+        self._stats = None
         self._staged_paths: list[str] = []
 
     @property
@@ -166,23 +170,39 @@ class CleaningRun:
             path = scratch_path(self.spark, "deduplicated")
             self._staged_paths.append(path)
             self.deduplicated.write.mode("overwrite").parquet(path)
-            self._staged = self.spark.read.parquet(path)
+            self._staged = self.spark.read.schema(self.deduplicated.schema).parquet(path)
         return self._staged
 
     @property
     def classified(self) -> DataFrame:
         """Kept rows with ``first_order`` of their key and their ``action``."""
         if self._classified is None:
-            self._classified = classify_rows(self.staged, S.KEY, S.IDENTITY, ORDER, "null_count")
+            stats = self._staged_stats()
+            packable = order_fits_packing(
+                dict(self.staged.dtypes)[ORDER], stats["__low"], stats["__high"], stats["__worst"]
+            )
+            self._classified = classify_rows(self.staged, S.KEY, S.IDENTITY, ORDER, "null_count", packable=packable)
         return self._classified
 
+    def _staged_stats(self):
+        """One pass over the staged rows: the largest ID number and the bounds
+        that decide how the per-ID profile aggregates."""
+        if self._stats is None:
+            self._stats = self.staged.agg(
+                F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX)).cast("bigint").alias("max_suffix"),
+                *packing_bounds(ORDER, "null_count"),
+            ).first()
+        return self._stats
+
     def max_suffix(self) -> int | None:
         """Largest number after ``EMP`` among the stripped IDs of all raw rows
         (copies share their IDs, so the de-duplicated rows hold the same set)."""
         if not self._max_suffix_known:
-            source = self.staged if self._staged is not None else self.standardized
-            row = max_key_suffix(source.select(S.KEY), S.KEY, S.KEY_PREFIX).first()
-            self._max_suffix = row["max_suffix"]
+            if self._staged is not None:
+                self._max_suffix = self._staged_stats()["max_suffix"]
+            else:
+                row = max_key_suffix(self.standardized.select(S.KEY), S.KEY, S.KEY_PREFIX).first()
+                self._max_suffix = row["max_suffix"]
             self._max_suffix_known = True
         return self._max_suffix
 
@@ -231,6 +251,7 @@ class CleaningRun:
         self._staged_paths = []
         self._staged = None
         self._classified = None
+        self._stats = None
 
 
 def clean_to_path(
