@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterkit import schema as S
+from rosterkit.operators.partitioning import spread_narrow_input
 from rosterkit.plans import cleaning, reports
 from rosterkit.session import output_root
 from rosterkit.sources.csv_io import read_table, write_table
@@ -63,7 +64,7 @@ def start_clean_stream(
     histograms_path = bronze_path.rstrip("/") + "_histograms"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, batch_id, bronze_path)
+        _land(spread_narrow_input(batch, S.ORDER), batch_id, bronze_path)
         landed = spark.read.schema(S.RAW_SCHEMA).parquet(f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
         standardized = cleaning.standardize_raw(mark_raw_missing(landed))
         _land(cleaning.department_histogram(standardized), batch_id, histograms_path)
