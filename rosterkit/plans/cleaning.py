@@ -60,8 +60,8 @@ from rosterkit.operators.standardize import (
     strip_strings,
 )
 from rosterkit.session import remove_path, scratch_path
-from rosterkit.sources.csv_io import write_table
-from rosterkit.sources.raw_export import read_raw_export
+from rosterkit.sources.csv_io import read_table, write_table
+from rosterkit.sources.raw_export import read_raw_csv, read_raw_export
 
 ORDER = S.ORDER
 
@@ -273,8 +273,6 @@ def clean_to_path(
 
 def read_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A cleaned table written by :func:`clean_to_path`."""
-    from rosterkit.sources.csv_io import read_table
-
     return read_table(spark, path, S.CLEAN_SCHEMA, fmt)
 
 
@@ -286,8 +284,6 @@ def clean_employees(spark: SparkSession, raw_path: str, out_path: str, fmt: str
 def clean_csv_export(spark: SparkSession, csv_path: str, out_path: str, fmt: str = "parquet") -> DataFrame:
     """Clean a headed CSV export of the 19 record columns; "first" follows
     the rows' position in the files."""
-    from rosterkit.sources.raw_export import read_raw_csv
-
     return clean_to_path(spark, read_raw_csv(spark, csv_path), out_path, fmt)
 
 
