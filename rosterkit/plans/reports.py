@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit import schema as S
-from rosterkit.operators.joins import broadcast_if_small, join_by_key
+from rosterkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_by_key
 from rosterkit.operators.reports import (
     approx_group_medians,
     cohort_excluding,
@@ -195,7 +195,9 @@ def peer_comparison(clean: DataFrame, subject: str = S.DEFAULT_SUBJECT, as_of: d
     return compare_subjects(clean, subjects, as_of).drop(S.KEY)
 
 
-def peer_comparison_batch(clean: DataFrame, requests: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
+def peer_comparison_batch(
+    clean: DataFrame, requests: DataFrame, as_of: dt.date = S.AS_OF, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """The peer comparison for every request whose ID matches an employee."""
     compared = compare_subjects(clean, requests, as_of)
     # One row per subject: the eight metric rows travel as an array and are
@@ -204,6 +206,6 @@ def peer_comparison_batch(clean: DataFrame, requests: DataFrame, as_of: dt.date
     per_subject = compared.groupBy(S.KEY).agg(
         F.collect_list(F.struct("metric", "subject_value", "peer_mean", "peer_count")).alias("__metrics")
     )
-    joined = join_by_key(requests.select("request_id", S.KEY), per_subject, S.KEY, "inner")
+    joined = join_by_key(requests.select("request_id", S.KEY), per_subject, S.KEY, "inner", max_broadcast_rows)
     joined = joined.select("request_id", S.KEY, F.inline("__metrics"))
     return joined.select("request_id", S.KEY, "metric", "subject_value", "peer_mean", "peer_count")

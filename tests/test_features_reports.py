@@ -193,3 +193,16 @@ def test_peers_exclude_only_the_subject(spark):
     df = clean_rows(spark, [{"Department": "x"}, {"Department": "x"}, {"Department": "x "}])
     ids = sorted(r.Employee_ID for r in reports.peers_excluding_subject(df, "x", "EMP1").collect())
     assert ids == ["EMP2"]
+
+
+def test_peer_batch_with_a_hot_subject_splits_the_join(spark):
+    df = clean_rows(spark, [{"Department": "x"}, {"Department": "x", "Salary": 1.0}, {"Department": "y"}])
+    # Most requests ask for the same employee.
+    requests = spark.createDataFrame(
+        [(i, "EMP1", None) for i in range(30)] + [(100, "EMP2", None), (101, "EMP3", None)],
+        "request_id long, Employee_ID string, requested_at timestamp_ntz",
+    )
+    broadcast = sorted(map(tuple, reports.peer_comparison_batch(df, requests).collect()), key=str)
+    split = sorted(map(tuple, reports.peer_comparison_batch(df, requests, max_broadcast_rows=1).collect()), key=str)
+    assert split == broadcast
+    assert len(broadcast) == 32 * 8
