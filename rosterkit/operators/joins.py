@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +14,42 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def cache_scope() -> Iterator[None]:
+    """Release, when the block ends, the tables cached inside it for
+    size-checked broadcasts. Use it around work whose results are written
+    out, such as one run of a job inside a long-lived stream."""
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    held: list[DataFrame] = []
+    stack.append(held)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for df in held:
+            df.unpersist()
+
+
+def _cached(df: DataFrame) -> DataFrame:
+    cached = df.cache()
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(cached)
+    return cached
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialise ``df`` once and mark it for broadcast if it has at most
     ``max_rows`` rows; otherwise return it unmarked for a shuffle join.
 
     The table is cached so the count and the join share one computation.
     """
-    cached = df.cache()
+    cached = _cached(df)
     rows = cached.count()
     if rows <= max_rows:
         return F.broadcast(cached)
@@ -42,14 +75,14 @@ def join_by_key(
     and ``__n``) may give the rows per key when they are already known;
     otherwise they are counted from ``rows``, combining map-side.
     """
-    cached = facts.cache()
+    cached = _cached(facts)
     if cached.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(cached), key, how)
     counts = key_counts if key_counts is not None else rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     counts = counts.where(F.col(key).isNotNull())
     total = counts.agg(F.sum("__n")).first()[0] or 0
     threshold = max(1, -(-total // max_broadcast_rows))
-    hot_keys = F.broadcast(counts.where(F.col("__n") > threshold).select(key).cache())
+    hot_keys = F.broadcast(_cached(counts.where(F.col("__n") > threshold).select(key)))
     hot_facts = F.broadcast(cached.join(hot_keys, key, "left_semi"))
     cold_facts = cached.join(hot_keys, key, "left_anti")
     hot = rows.join(hot_keys, key, "left_semi").join(hot_facts, key, how)

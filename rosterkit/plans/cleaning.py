@@ -48,6 +48,7 @@ from rosterkit.operators.identity import (
     resolve_keys,
 )
 from rosterkit.operators.impute import group_medians, impute_group_median, medians_from_histogram, value_histogram
+from rosterkit.operators.joins import cache_scope
 from rosterkit.operators.partitioning import spread_narrow_input
 from rosterkit.operators.standardize import (
     clamp_lower,
@@ -261,13 +262,14 @@ def clean_to_path(
     earlier output. Fails, writing nothing, on a bad date or a repeated or
     null ID. Returns the written table read back. ``medians`` may carry the
     department medians of ``raw`` when they are already known."""
-    run = CleaningRun(raw, medians)
-    try:
-        cleaned = run.resolved().select(*S.RECORD_COLUMNS)
-        raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
-        write_table(cleaned, out_path, fmt)
-    finally:
-        run.remove_staged()
+    with cache_scope():
+        run = CleaningRun(raw, medians)
+        try:
+            cleaned = run.resolved().select(*S.RECORD_COLUMNS)
+            raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
+            write_table(cleaned, out_path, fmt)
+        finally:
+            run.remove_staged()
     return read_cleaned(spark, out_path, fmt)
 
 

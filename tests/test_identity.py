@@ -165,3 +165,12 @@ def test_packed_and_struct_completeness_paths_agree(spark):
     b = sorted(tuple(r) for r in key_profile(shifted, "id", "name", "pos", "nulls").collect())
     assert [(k, f + 1000, s, o + 1000, n) for k, f, s, o, n in b] == a
     assert a == [("E1", 10, True, 11, 3), ("E2", 13, False, 13, 2)]
+
+
+def test_cache_scope_releases_broadcast_tables(spark):
+    from rosterkit.operators.joins import broadcast_if_small, cache_scope
+
+    with cache_scope():
+        small = broadcast_if_small(spark.range(5))
+        assert small.storageLevel.useMemory
+    assert not small.storageLevel.useMemory
