@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans at run time:
 # it coalesces small shuffle partitions, splits skewed join partitions (a hot
@@ -33,12 +32,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(hadoop_path)
+
+
+def _one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Taken from the SparkContext or from ``spark.checkpoint.dir``. Only a local
-    session without one gets a fresh folder of its own; on a cluster the
-    setting must name storage every executor can reach.
+    Taken from the SparkContext or from ``spark.checkpoint.dir``. Without
+    either it lies in Hadoop's own temporary folder on the default file system.
+    If that is a disk of this machine while executors run elsewhere, the
+    setting is missing and the call fails.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,12 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        _, folder = _hadoop(spark, sc._jsc.hadoopConfiguration().get("hadoop.tmp.dir") + "/rosterkit")
+        configured = folder.toString()
+        if configured.startswith("file:") and not _one_machine(sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: jobs that stage data need a "
                 "shared folder reachable from every executor"
             )
-        configured = tempfile.mkdtemp(prefix="rosterkit-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -71,17 +83,36 @@ def output_root(spark: SparkSession) -> str:
     return scratch_path(spark, "output")
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Later steps read that copy instead of computing ``df`` again, also after
+    executors are lost. The folder is deleted when the session's JVM ends, or
+    earlier by :func:`remove_staged`.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    fs, folder = _hadoop(spark, path)
+    fs.deleteOnExit(folder)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged._staged_path = path
+    return staged
+
+
+def remove_staged(*tables: DataFrame) -> None:
+    """Delete the folders of tables that :func:`stage` returned."""
+    for table in tables:
+        remove_path(table.sparkSession, table._staged_path)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+    fs, folder = _hadoop(spark, path)
+    fs.delete(folder, True)
 
 
 def is_complete_output(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (Spark's success marker)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, marker = _hadoop(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(marker))
