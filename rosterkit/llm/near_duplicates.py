@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.components import connected_components
-from rosterkit.llm.words import Words, mix, pieces, window_hashes
+from rosterkit.llm.words import Words, mix, pieces, sequence_hashes, window_hashes
 from rosterkit.operators.joins import MAX_BROADCAST_ROWS
 from rosterkit.session import remove_staged, stage
 
@@ -53,10 +53,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     sets = [np.unique(found[a:b]) for a, b in zip(ends[:-1], ends[1:])]
     for short in range(1, size):
         docs = np.flatnonzero(words.counts == short)
-        firsts = words.first[docs]
-        whole = np.zeros(len(hashes), np.int64)
-        whole[firsts] = short
-        for doc, value in zip(docs, window_hashes(hashes, whole, short)[1]):
+        for doc, value in zip(docs, sequence_hashes(hashes, words.first[docs], short)):
             sets[doc] = np.array([value])
     return sets
 

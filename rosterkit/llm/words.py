@@ -103,10 +103,15 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self))
 
 
+def sequence_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each position in ``at``."""
+    return range_hashes(hashes, at, at + size, _WORD_BASE)
+
+
 def window_hashes(hashes: np.ndarray, left: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows of ``size`` words start within one document, and their hashes."""
     at = np.flatnonzero(left >= size)
-    return at, range_hashes(hashes, at, at + size, _WORD_BASE)
+    return at, sequence_hashes(hashes, at, size)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
