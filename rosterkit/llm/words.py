@@ -96,13 +96,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        return range_hashes(_BYTE_CODE[self.data], self.starts, self.ends, _BYTE_BASE)
+        return byte_hashes(self.data, self.starts, self.ends)
 
     def left(self) -> np.ndarray:
         """For each word, how many words its document has from it on."""
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes."""
+    return range_hashes(_BYTE_CODE[data], starts, ends, _BYTE_BASE)
+
+
 def sequence_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each position in ``at``."""
     return range_hashes(hashes, at, at + size, _WORD_BASE)
