@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ASCII white space separates words; everything else belongs to them.
@@ -35,3 +35,16 @@ def word_count(text: Column) -> Column:
 def null_safe_key(column: Column) -> Column:
     """Text that is equal exactly where ``column`` is, null included."""
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("null"))
+
+
+BATCH_ROWS = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send documents to Python workers ``BATCH_ROWS`` at a time.
+
+    Spark's default of 10,000 rows suits numbers; as many documents can take
+    hundreds of megabytes. A smaller setting of the session stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.columns import as_row, word_count
+from rosterkit.llm.columns import as_row, limit_batches, word_count
 from rosterkit.llm.words import Words, mix, pieces
 from rosterkit.session import stage
 
@@ -120,6 +120,7 @@ def find_overlaps(
 ) -> DataFrame:
     """Every document as ``row`` with ``overlaps``: item, first word in document and
     item, length and equal words of each."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(items)
     kind = f"array<struct<item:{item_type},doc_start:int,item_start:int,n_words:int,n_equal:int>>"
     rows = docs.select(as_row(docs, carry), docs[text].alias("text"))
@@ -135,13 +136,28 @@ def find_overlaps(
     return rows.mapInArrow(run, schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
+def _without_overlaps(docs: DataFrame, items: Items, text: str, min_words: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, text):
+            clean = np.ones(batch.num_rows, bool)
+            clean[list(_overlaps(shared.value, batch.column(text), min_words))] = False
+            yield batch.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
     """The rows of ``docs`` that overlap with no benchmark item."""
-    kind, clean = benchmark.schema[item_id].dataType.simpleString(), docs
+    limit_batches(docs.sparkSession)
+    clean = docs
     for items in _parts(benchmark, item_id, text):
         if clean is not docs:  # one part of the benchmark in memory at a time
             clean = stage(clean, "clean")
-        clean = find_overlaps(clean, items, kind, text).where(F.size("overlaps") == 0).select("row.*")
+        clean = _without_overlaps(clean, items, text, min_words)
     return clean
 
 

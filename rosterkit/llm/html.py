@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.columns import as_row
+from rosterkit.llm.columns import as_row, limit_batches
 from rosterkit.llm.words import pieces
 from rosterkit.session import stage
 
@@ -197,6 +197,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extract_pages(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Every page as ``row`` (all columns but the HTML) with its main ``text``."""
+    limit_batches(pages.sparkSession)
     # Once written, the table's size is known, so Spark broadcasts it only if it is small.
     paths = stage(host_paths(pages, url, html), "host-paths")
     rows = pages.select(

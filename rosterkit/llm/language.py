@@ -30,13 +30,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.columns import as_row
+from rosterkit.llm.columns import as_row, limit_batches
 from rosterkit.llm.ngrams import CharGrams, fit_logistic, held_out, training_sample
 from rosterkit.llm.words import pieces
 
 SIZES = (1, 2, 3, 4)
 BITS = 12
-MAX_TRAINING_ROWS = 5_000
+MAX_TRAINING_ROWS = 4_000
 SAMPLE_TASKS = 8
 PENALTY = 1e-5
 AMBIGUOUS = 0.8
@@ -96,6 +96,7 @@ def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """The model for ``text`` and ``lang`` of a bounded number of rows."""
+    limit_batches(labelled.sparkSession)
     rows = labelled.mapInArrow(_profile_rows, "lang string, profile binary").collect()
     if not rows:
         return None
@@ -126,6 +127,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
     """Every document as ``row`` (all columns but the text) with ``lang_pred``,
     ``score`` (0 to 1) and ``ambiguous``."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

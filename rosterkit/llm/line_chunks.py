@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.llm.columns import limit_batches
 from rosterkit.llm.words import byte_hashes, mix, pieces, sequence_hashes, text_bytes
 from rosterkit.session import remove_staged, stage
 
@@ -101,6 +102,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_lines``, ``n_removed`` (lines) and the remaining ``text`` of every
     document."""
+    limit_batches(docs.sparkSession)
     docs = docs.select(docs[id_col].alias("id"), docs[text].alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     chunks = stage(docs.where("id is not null").mapInArrow(_hashes, f"id {kind}, chunk bigint, hash bigint"), "chunks")

@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterkit.llm.columns import limit_batches
 from rosterkit.llm.components import connected_components
 from rosterkit.llm.words import Words, mix, pieces, sequence_hashes, window_hashes
 from rosterkit.operators.joins import MAX_BROADCAST_ROWS
@@ -252,6 +253,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``id``, ``n_shingles``, ``component_id`` (the smallest ID of the document's
     group) and ``kept`` (whether that is its own) of every document."""
+    limit_batches(docs.sparkSession)
     docs = docs.select(docs[id_col].alias("id"), docs[text].alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n bigint, set_a bigint, set_b bigint, sketch array<bigint>"

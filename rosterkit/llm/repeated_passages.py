@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterkit.llm.columns import limit_batches
 from rosterkit.llm.words import Words, mix, pieces, sequence_hashes
 from rosterkit.session import stage
 
@@ -211,6 +212,7 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``id``, ``n_words``, ``n_removed`` and ``kept``, the remaining text, of
     every document. ``finish`` turns that text into what is returned."""
+    limit_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     buckets = blocks // BLOCKS_PER_BUCKET + 1

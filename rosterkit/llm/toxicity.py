@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.columns import as_row
+from rosterkit.llm.columns import as_row, limit_batches
 from rosterkit.llm.ngrams import CharGrams, fit_logistic, held_out, sigmoid, training_sample
 from rosterkit.llm.words import pieces
 
 SIZES = (3, 4, 5, 6)
-BITS = 20
-FEATURES = 8192
-MAX_TRAINING_ROWS = 20_000
+BITS = 19
+FEATURES = 4096
+MAX_TRAINING_ROWS = 12_000
 SAMPLE_TASKS = 8
 PENALTY = 1e-5
 THRESHOLD = 0.7
@@ -77,6 +77,7 @@ def _list_features(wanted: np.ndarray):
 def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """The weight of every bucket and the intercept. ``labelled`` has ``text``
     and ``toxic`` (0 or 1) and a bounded number of rows."""
+    limit_batches(labelled.sparkSession)
     weights = np.zeros(1 << BITS, np.float32)
     parts = labelled.mapInArrow(_count_classes, "clean bigint, toxic bigint, counts binary").collect()
     rows = np.array([sum(p["clean"] for p in parts), sum(p["toxic"] for p in parts)], dtype=np.float64)
@@ -94,9 +95,9 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, float]:
     lists = labelled.mapInArrow(_list_features(wanted), "toxic int, found binary").collect()
     lists.sort(key=lambda r: (r["found"], r["toxic"]))
     found = [np.searchsorted(chosen, np.frombuffer(r["found"], np.int32)) for r in lists]
-    doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    feature = np.concatenate(found)
-    value = ratio[chosen][feature]
+    doc = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
+    feature = np.concatenate(found).astype(np.int32)
+    value = ratio[chosen].astype(np.float32)[feature]
     targets = np.array([[r["toxic"]] for r in lists], dtype=np.float64)
     w, b = fit_logistic(
         lambda w: np.bincount(doc, value * w[feature, 0], len(found))[:, None],
@@ -111,6 +112,7 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, float]:
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text") -> DataFrame:
     """Every document as ``row`` (all columns but the text) with its ``score``."""
+    limit_batches(docs.sparkSession)
     weights, intercept = model
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
