@@ -63,10 +63,17 @@ def classify_key_conflicts(df: DataFrame, key: str, identity: str, order: str) -
 
 
 def key_suffix(key: Column, prefix: str) -> Column:
-    """The number after ``prefix`` for keys of the form prefix + ASCII digits."""
-    digits = F.substring(key, len(prefix) + 1, 1 << 20)
+    """The number after ``prefix`` for keys of the form prefix + ASCII digits.
+
+    Leading zeros don't count. A number that no bigint can hold fails the job and
+    names the key, since new keys couldn't be numbered above it.
+    """
+    digits = F.substr(key, F.lit(len(prefix) + 1))
     plain = key.startswith(F.lit(prefix)) & digits.rlike("^[0-9]+$")
-    return F.when(plain, digits.try_cast("decimal(38,0)"))
+    number = F.regexp_replace(digits, "^0+(?=[0-9])", "")
+    fits = (F.length(number) < 19) | ((F.length(number) == 19) & (number <= F.lit(str(2**63 - 1))))
+    too_large = F.raise_error(F.concat(F.lit("the number of this ID is too large: "), key)).cast("bigint")
+    return F.when(plain & fits, number.try_cast("bigint")).when(plain, too_large)
 
 
 def max_key_suffix(df: DataFrame, key: str, prefix: str) -> DataFrame:

@@ -83,8 +83,10 @@ def join_by_key(
     total = counts.agg(F.sum("__n")).first()[0] or 0
     threshold = max(1, -(-total // max_broadcast_rows))
     hot_keys = F.broadcast(_cached(counts.where(F.col("__n") > threshold).select(key)))
-    hot_facts = F.broadcast(cached.join(hot_keys, key, "left_semi"))
-    cold_facts = cached.join(hot_keys, key, "left_anti")
+    # Facts over the limit can be as many as the rows: they don't stay cached.
+    cached.unpersist()
+    hot_facts = F.broadcast(facts.join(hot_keys, key, "left_semi"))
+    cold_facts = facts.join(hot_keys, key, "left_anti")
     hot = rows.join(hot_keys, key, "left_semi").join(hot_facts, key, how)
     cold = rows.join(hot_keys, key, "left_anti").join(cold_facts, key, how)
     return hot.unionByName(cold)

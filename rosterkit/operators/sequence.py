@@ -4,8 +4,8 @@ A global ``row_number()`` moves every row into a single task. Instead the rows
 are range-partitioned and sorted on the order, each row is tagged with its
 partition and position in the partition, the per-partition counts (one row per
 partition, so a proven-small table) give running offsets, and the number is
-offset + position. The tagged rows are checkpointed to the shared checkpoint
-folder first, so the counts and the numbers come from the same materialised
+offset + position. The tagged rows are staged in the shared checkpoint folder
+first, so the counts and the numbers come from the same materialised
 rows even if an executor is lost and work is retried.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterkit.session import checkpoint_root
+from rosterkit.session import stage
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -33,17 +33,12 @@ def number_rows(
     ``order`` must be a total order (unique over the rows) for the numbers to
     be deterministic.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     order = list(order)
     # Without a fixed count, adaptive execution may merge neighbouring ranges;
     # merged partitions still follow the order, so the numbering holds.
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    tagged = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn("__row_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ranked = ranged.sortWithinPartitions(*order).withColumn("__row_tag", F.monotonically_increasing_id())
+    tagged = stage(ranked, "numbered")
     tagged = tagged.withColumns(
         {
             "__part": F.shiftright(F.col("__row_tag"), _ROW_BITS),

@@ -60,7 +60,7 @@ from rosterkit.operators.standardize import (
     parse_dates,
     strip_strings,
 )
-from rosterkit.session import remove_path, scratch_path
+from rosterkit.session import remove_staged, stage
 from rosterkit.sources.csv_io import read_table, write_table
 from rosterkit.sources.raw_export import read_raw_csv, read_raw_export
 
@@ -143,7 +143,6 @@ class CleaningRun:
         self._max_suffix = None
         self._max_suffix_known = False
         self._stats = None
-        self._staged_paths: list[str] = []
 
     @property
     def standardized(self) -> DataFrame:
@@ -168,10 +167,7 @@ class CleaningRun:
     def staged(self) -> DataFrame:
         """The de-duplicated rows, written once and read back."""
         if self._staged is None:
-            path = scratch_path(self.spark, "deduplicated")
-            self._staged_paths.append(path)
-            self.deduplicated.write.mode("overwrite").parquet(path)
-            self._staged = self.spark.read.schema(self.deduplicated.schema).parquet(path)
+            self._staged = stage(self.deduplicated, "deduplicated")
         return self._staged
 
     @property
@@ -235,7 +231,7 @@ class CleaningRun:
         tally = self.raw.select(F.lit(1).alias("__raw"), F.lit(None).cast("string").alias("action")).unionByName(
             self.classified.select(F.lit(0).alias("__raw"), "action")
         )
-        raw_rows = F.sum("__raw").cast("bigint")
+        raw_rows = F.coalesce(F.sum("__raw"), F.lit(0)).cast("bigint")
         kept_rows = F.count_if(F.col("__raw") == 0).cast("bigint")
         return tally.agg(
             raw_rows.alias("raw_rows"),
@@ -247,9 +243,8 @@ class CleaningRun:
 
     def remove_staged(self) -> None:
         """Delete the staged copies this run wrote."""
-        for path in self._staged_paths:
-            remove_path(self.spark, path)
-        self._staged_paths = []
+        if self._staged is not None:
+            remove_staged(self._staged)
         self._staged = None
         self._classified = None
         self._stats = None
@@ -265,9 +260,7 @@ def clean_to_path(
     with cache_scope():
         run = CleaningRun(raw, medians)
         try:
-            cleaned = run.resolved().select(*S.RECORD_COLUMNS)
-            raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
-            write_table(cleaned, out_path, fmt)
+            write_table(checked_rows(run), out_path, fmt)
         finally:
             run.remove_staged()
     return read_cleaned(spark, out_path, fmt)
@@ -283,10 +276,19 @@ def clean_employees(spark: SparkSession, raw_path: str, out_path: str, fmt: str
     return clean_to_path(spark, read_raw_export(spark, raw_path), out_path, fmt)
 
 
-def clean_csv_export(spark: SparkSession, csv_path: str, out_path: str, fmt: str = "parquet") -> DataFrame:
+def clean_csv_export(
+    spark: SparkSession, csv_path: str, out_path: str, fmt: str = "parquet", line_breaks: bool = False
+) -> DataFrame:
     """Clean a headed CSV export of the 19 record columns; "first" follows
-    the rows' position in the files."""
-    return clean_to_path(spark, read_raw_csv(spark, csv_path), out_path, fmt)
+    the rows' position in the files. ``line_breaks``: see :func:`read_raw_csv`."""
+    return clean_to_path(spark, read_raw_csv(spark, csv_path, line_breaks=line_breaks), out_path, fmt)
+
+
+def checked_rows(run: CleaningRun) -> DataFrame:
+    """The cleaned rows of a run, after the check that IDs are unique."""
+    cleaned = run.resolved().select(*S.RECORD_COLUMNS)
+    raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
+    return cleaned
 
 
 def department_spellings(raw: DataFrame) -> DataFrame:

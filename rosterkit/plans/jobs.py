@@ -25,7 +25,7 @@ from rosterkit.operators.standardize import (
     strip_strings,
 )
 from rosterkit.plans import cleaning, features, reports
-from rosterkit.session import is_complete_output, output_root
+from rosterkit.session import input_version, is_complete_output, output_root
 from rosterkit.sources.csv_io import read_table, write_table
 from rosterkit.sources.raw_export import read_peer_requests, read_raw_export, read_staff_clean
 
@@ -222,14 +222,21 @@ def clean_then_derive(
     """Clean the raw export into ``cleaned_path``, then derive the feature
     table into ``features_path`` from the written cleaned table.
 
-    With ``resume``, a cleaned table that was completely written by an
-    earlier run is reused, so a run stopped during the feature step restarts
-    from it instead of cleaning again.
+    With ``resume``, a run that stopped during the feature step restarts from
+    the cleaned table instead of cleaning again. A note beside that table says
+    which version of the raw export it came from; it is not reused for another.
     """
-    if resume and is_complete_output(spark, cleaned_path):
+    note_path, version = cleaned_path.rstrip("/") + "_input", input_version(spark, raw_export)
+    if resume and is_complete_output(spark, cleaned_path) and is_complete_output(spark, note_path) and (
+        spark.read.text(note_path).first()["value"] == version
+    ):
         cleaned = cleaning.read_cleaned(spark, cleaned_path)
     else:
+        # An outdated note must not outlive the table that it describes.
+        note = lambda text: spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(note_path)
+        note("being written")
         cleaned = cleaning.clean_to_path(spark, read_raw_export(spark, raw_export), cleaned_path)
+        note(version)
     return write_features(spark, cleaned, features_path)
 
 
@@ -249,7 +256,8 @@ def write_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department summary of the raw export after full cleaning."""
-    return reports.department_summary(clean_employees(spark, tables_dir))
+    run = cleaning.CleaningRun(_raw(spark, tables_dir))
+    return reports.department_summary(cleaning.checked_rows(run))
 
 
 # --- features and reports over the cleaned table ----------------------------
@@ -284,6 +292,11 @@ def total_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feature(spark, tables_dir, "Total_Workload")
 
 
+def resignation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leavers against stayers by department and age band, with all subtotals."""
+    return reports.resignation_report(features.derive_features(_clean(spark, tables_dir)))
+
+
 def age_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.age_group_counts(_clean(spark, tables_dir))
 

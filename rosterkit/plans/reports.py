@@ -209,3 +209,39 @@ def peer_comparison_batch(
     joined = join_by_key(requests.select("request_id", S.KEY), per_subject, S.KEY, "inner", max_broadcast_rows)
     joined = joined.select("request_id", S.KEY, F.inline("__metrics"))
     return joined.select("request_id", S.KEY, "metric", "subject_value", "peer_mean", "peer_count")
+
+
+def resignation_report(employees: DataFrame) -> DataFrame:
+    """Headcount, leavers and means of leavers and stayers: in total, by
+    department, by age band and by both.
+
+    ``employees`` has the feature columns. A leaver has ``Resigned`` exactly
+    ``yes``. A level leaves out employees without a value in its columns. One
+    aggregate serves all levels.
+    """
+    left = F.coalesce(F.col("Resigned") == "yes", F.lit(False))
+    means = {
+        "satisfaction": "Satisfaction_Score", "promotion_wait": "Promotion_Waiting_Time",
+        "overtime_share": "Overtime_Percentage",
+    }
+    by_department, by_age = F.grouping("Department") == 0, F.grouping("Age_Group") == 0
+    level = (
+        F.when(by_department & by_age, "department_age_group")
+        .when(by_department, "department").when(by_age, "age_group").otherwise("total")
+    )
+    table = employees.cube("Department", "Age_Group").agg(
+        level.alias("level"),
+        F.count(F.lit(1)).alias("employee_count"),
+        F.count_if(left).alias("resigned_count"),
+        *(
+            F.avg(F.when(left if who == "leaver" else ~left, F.col(column))).alias(f"{who}_{name}")
+            for name, column in means.items() for who in ("leaver", "stayer")
+        ),
+    )
+    has_department = F.col("Department").isNotNull() | F.col("level").isin("age_group", "total")
+    has_age = F.col("Age_Group").isNotNull() | F.col("level").isin("department", "total")
+    share = F.col("resigned_count") / F.col("employee_count")
+    return table.where(has_department & has_age & (F.col("employee_count") > 0)).select(
+        "level", "Department", "Age_Group", "employee_count", "resigned_count", share.alias("resigned_share"),
+        *(f"{who}_{name}" for name in means for who in ("leaver", "stayer")),
+    )

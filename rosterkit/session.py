@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,10 +77,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Where entry-point jobs write their tables: ``rosterkit.output.dir`` if
-    set, otherwise a new folder under the checkpoint root."""
+    set, so that a later run replaces the tables of an earlier one, otherwise a
+    new folder under the checkpoint root."""
     configured = spark.conf.get("rosterkit.output.dir", None)
     if configured:
-        return configured.rstrip("/") + f"/run-{uuid.uuid4().hex}"
+        return configured.rstrip("/")
     return scratch_path(spark, "output")
 
 
@@ -116,3 +118,14 @@ def is_complete_output(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (Spark's success marker)."""
     fs, marker = _hadoop(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(marker))
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever files under ``path`` do: their names, sizes
+    and times of change."""
+    fs, folder = _hadoop(spark, path)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sha256("\n".join(sorted(found)).encode()).hexdigest()

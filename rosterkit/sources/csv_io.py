@@ -27,7 +27,7 @@ CSV_OPTIONS = {
 # On reading, an unquoted empty field comes back as ``nullValue`` and a quoted
 # empty field as ``emptyValue``. A value that cannot occur in the data marks the
 # unquoted case so that only it becomes null and "" stays empty text.
-_UNQUOTED_EMPTY = "\u0000"
+_UNQUOTED_EMPTY = "\u0000no value in this field\u0000"
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", nullValue=_UNQUOTED_EMPTY, emptyValue="")
 
 

@@ -58,24 +58,30 @@ def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return mark_raw_missing(spark.read.schema(RAW_SCHEMA).format(fmt).load(path))
 
 
-def read_raw_csv(spark: SparkSession, path: str, order_col: str = "line_no") -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, order_col: str = "line_no", line_breaks: bool = False
+) -> DataFrame:
     """A headed CSV export of the 19 record columns, with its file order.
 
     Quoted commas and padding survive; an empty field is null. Every field is
     read as text and numbers are cast afterwards, so a bad number becomes null
     instead of failing the read. ``order_col`` orders rows as they stand in
     the files: by file, by split and by position within the split.
+
+    Columns are found by their names in the header. A missing record column, a
+    file with another header and a row with more or fewer fields fail the job.
+    Set ``line_breaks`` if quoted values can hold line breaks; each file is then
+    read by one task.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_RECORD_SCHEMA.fields])
-    df = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    options = {
+        "header": "true", "escape": '"', "mode": "FAILFAST", "enforceSchema": "false", "columnPruning": "false",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": str(line_breaks).lower(),
+    }
+    header = spark.read.options(**options).csv(path).columns
+    missing = [c for c in RECORD_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"the CSV export has no column {', '.join(missing)}")
+    df = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).options(**options).csv(path)
     tokens = list(MISSING_TOKENS)
     casts = {}
     for f in RAW_RECORD_SCHEMA.fields:

@@ -45,10 +45,21 @@ def test_clean_then_derive_resumes_from_a_written_cleaned_table(spark, scratch,
     tables = os.path.join(tables_root, "sf0.001")
     cleaned, feats = f"{scratch}/clean", f"{scratch}/features"
     first = sorted(map(tuple, clean_then_derive(spark, raw_path(tables), cleaned, feats).collect()))
-    # A stop after the cleaned table was written: the rerun reuses it even if
-    # the raw export can no longer be read.
-    again = clean_then_derive(spark, f"{scratch}/missing_export", cleaned, f"{scratch}/features2")
+    # A stop after the cleaned table was written: the rerun leaves it as it is.
+    written = sorted(os.listdir(cleaned))
+    again = clean_then_derive(spark, raw_path(tables), cleaned, f"{scratch}/features2")
     assert sorted(map(tuple, again.collect())) == first
+    assert sorted(os.listdir(cleaned)) == written
+
+
+def test_a_changed_export_is_cleaned_again(spark, scratch):
+    from rosterkit.plans.jobs import clean_then_derive
+
+    cleaned, feats, export = f"{scratch}/clean", f"{scratch}/features", f"{scratch}/export"
+    raw_rows(spark, [{}, {"Employee_ID": "EMP2"}, {"Employee_ID": "EMP3"}]).write.parquet(export)
+    assert clean_then_derive(spark, export, cleaned, feats).count() == 3
+    raw_rows(spark, [{}, {"Employee_ID": "EMP2"}]).write.mode("overwrite").parquet(export)
+    assert clean_then_derive(spark, export, cleaned, feats).count() == 2
 
 
 def test_empty_export_and_missing_departments(spark, scratch):
