@@ -116,7 +116,9 @@ def _first_step(value: Column, lenient: float, strict: float) -> Column:
 def _log_factorial(n: Column) -> Column:
     """ln n!, by Stirling's series eight places up."""
     x = n.cast("double") + 9.0
-    series = (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x * x * x)
+    series = (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi)
+    for power, divisor in ((1, 12), (3, -360), (5, 1260), (7, -1680)):
+        series = series + 1 / (divisor * F.pow(x, F.lit(power)))
     for k in range(1, 9):
         series = series - F.log(n + F.lit(float(k)))
     return series
