@@ -349,6 +349,11 @@ def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.peer_comparison(_clean(spark, tables_dir))
 
 
+def pay_outlier_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees paid far above or below their department's median, beside their peers."""
+    return reports.pay_outlier_review(_clean(spark, tables_dir))
+
+
 def peer_comparison_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_peer_requests(spark, requests_path(tables_dir))
     return reports.peer_comparison_batch(_clean(spark, tables_dir), requests)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit import schema as S
+from rosterkit.operators.impute import group_medians
 from rosterkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_by_key
 from rosterkit.operators.reports import (
     approx_group_medians,
@@ -160,14 +162,9 @@ def department_totals(clean: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
     return group_agg(rows, DEPT, aggs)
 
 
-def compare_subjects(clean: DataFrame, subjects: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
-    """For each distinct ID in ``subjects`` found in ``clean``: eight rows of
-    (metric, subject_value, peer_mean, peer_count)."""
-    rows = _metric_rows(clean, as_of)
-    wanted = subjects.select(S.KEY).distinct()
-    subject_rows = rows.join(wanted, S.KEY, "left_semi")
-    totals = broadcast_if_small(department_totals(clean, as_of))
-    joined = subject_rows.join(totals, DEPT, "left")
+def _with_comparisons(subject_rows: DataFrame, totals: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The ``carry`` columns of each subject and ``comparisons``, an array of its
+    eight (metric, subject_value, peer_mean, peer_count)."""
     entries = []
     for i, m in enumerate(S.PEER_METRICS):
         own = F.col(m)
@@ -179,36 +176,62 @@ def compare_subjects(clean: DataFrame, subjects: DataFrame, as_of: dt.date = S.A
         mean = F.when(count > 0, total / count)
         entries.append(
             F.struct(
-                F.lit(i).alias("__order"),
                 F.lit(m).alias("metric"),
                 own.alias("subject_value"),
                 mean.alias("peer_mean"),
                 count.cast("bigint").alias("peer_count"),
             )
         )
-    return joined.select(S.KEY, F.inline(F.array(*entries))).drop("__order")
+    return subject_rows.join(totals, DEPT, "left").select(*carry, F.array(*entries).alias("comparisons"))
+
+
+def compare_subjects(clean: DataFrame, subjects: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
+    """For each distinct ID in ``subjects`` found in ``clean``: the ID and
+    ``comparisons``, an array of its eight metrics beside its peers' means."""
+    subject_rows = _metric_rows(clean, as_of).join(subjects.select(S.KEY).distinct(), S.KEY, "left_semi")
+    return _with_comparisons(subject_rows, broadcast_if_small(department_totals(clean, as_of)), [S.KEY])
 
 
 def peer_comparison(clean: DataFrame, subject: str = S.DEFAULT_SUBJECT, as_of: dt.date = S.AS_OF) -> DataFrame:
-    """One employee's eight metrics beside the means of their department peers."""
-    subjects = clean.where(F.col(S.KEY) == F.lit(subject)).select(S.KEY)
-    return compare_subjects(clean, subjects, as_of).drop(S.KEY)
+    """One employee's eight metrics beside the means of their department peers.
+    Only the employee's own department is added up."""
+    is_subject = F.col(S.KEY) == F.lit(subject)
+    department = broadcast_if_small(clean.where(is_subject).select(DEPT).distinct())
+    totals = department_totals(clean.join(department, DEPT, "left_semi"), as_of)
+    compared = _with_comparisons(_metric_rows(clean.where(is_subject), as_of), broadcast_if_small(totals), [])
+    return compared.select(F.inline("comparisons"))
 
 
 def peer_comparison_batch(
     clean: DataFrame, requests: DataFrame, as_of: dt.date = S.AS_OF, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """The peer comparison for every request whose ID matches an employee."""
+    # The eight metrics travel as an array and are expanded after the join, so a
+    # subject asked for again and again is a hot key only of the request side,
+    # which the join splits off.
     compared = compare_subjects(clean, requests, as_of)
-    # One row per subject: the eight metric rows travel as an array and are
-    # expanded after the join, so a subject asked for again and again is a
-    # hot key only of the request side, which the join splits off.
-    per_subject = compared.groupBy(S.KEY).agg(
-        F.collect_list(F.struct("metric", "subject_value", "peer_mean", "peer_count")).alias("__metrics")
+    joined = join_by_key(requests.select("request_id", S.KEY), compared, S.KEY, "inner", max_broadcast_rows)
+    return joined.select("request_id", S.KEY, F.inline("comparisons"))
+
+
+def pay_outlier_review(clean: DataFrame, factor: float = 5.0, as_of: dt.date = S.AS_OF) -> DataFrame:
+    """Employees paid more than ``factor`` times their department's median, or less
+    than the median divided by it, each with eight metrics beside their peers'.
+
+    Medians are exact and count the outliers; those not above 0 find nobody.
+    Employees without pay or department are never outliers.
+    """
+    medians = group_medians(clean, DEPT, ["Salary"]).withColumnRenamed("Salary", "median_pay")
+    pay, median = F.col("Salary"), F.col("median_pay")
+    outliers = (
+        _metric_rows(clean, as_of)
+        .join(broadcast_if_small(medians.where("median_pay > 0")), DEPT)
+        .where((pay > factor * median) | (pay < median / factor))
+        .withColumn("pay_ratio", pay / median)
     )
-    joined = join_by_key(requests.select("request_id", S.KEY), per_subject, S.KEY, "inner", max_broadcast_rows)
-    joined = joined.select("request_id", S.KEY, F.inline("__metrics"))
-    return joined.select("request_id", S.KEY, "metric", "subject_value", "peer_mean", "peer_count")
+    carry = [S.KEY, DEPT, "pay_ratio"]
+    compared = _with_comparisons(outliers, broadcast_if_small(department_totals(clean, as_of)), carry)
+    return compared.select(*carry, F.inline("comparisons"))
 
 
 def resignation_report(employees: DataFrame) -> DataFrame:

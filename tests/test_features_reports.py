@@ -206,3 +206,43 @@ def test_peer_batch_with_a_hot_subject_splits_the_join(spark):
     split = sorted(map(tuple, reports.peer_comparison_batch(df, requests, max_broadcast_rows=1).collect()), key=str)
     assert split == broadcast
     assert len(broadcast) == 32 * 8
+
+
+def test_pay_outliers_are_set_beside_their_peers(spark):
+    pay = [100.0, 100.0, 100.0, 500.0, 501.0, 20.0, 19.0, None]
+    rows = [{"Salary": p} for p in pay] + [
+        {"Department": None, "Salary": 9e9},
+        {"Department": "it", "Salary": 0.0},
+        {"Department": "it", "Salary": 0.0},
+        {"Department": "it", "Salary": 7.0},
+    ]
+    found = reports.pay_outlier_review(clean_rows(spark, rows), as_of=AS_OF).collect()
+    # Exactly five times the median, or a fifth of it, is not enough.
+    assert {(r.Employee_ID, r.Department, r.pay_ratio) for r in found} == {("EMP5", "finance", 5.01), ("EMP7", "finance", 0.19)}
+    assert len(found) == 16
+    salary = {r.Employee_ID: tuple(r)[4:] for r in found if r.metric == "Salary"}
+    assert salary == {
+        "EMP5": (501.0, (3 * 100 + 500 + 20 + 19) / 6, 6),
+        "EMP7": (19.0, (3 * 100 + 500 + 501 + 20) / 6, 6),
+    }
+    assert {r.peer_count for r in found if r.metric == "Working_Hours"} == {7}
+
+
+def test_a_subject_without_department_has_no_peers(spark):
+    clean = clean_rows(spark, [{"Department": None}, {"Department": None}, {}])
+    found = reports.peer_comparison(clean, "EMP1", AS_OF).collect()
+    assert [(r.peer_mean, r.peer_count) for r in found] == [(None, 0)] * 8
+
+
+def test_reports_with_values_worked_out_by_hand(spark):
+    support = {"Department": "customer support"}
+    clean = clean_rows(spark, [
+        support | {"Hire_Date": dt.date(2020, 8, 1), "Last_Promotion_Date": dt.date(2024, 7, 1), "Salary": 10.0, "Age": 18.0},
+        support | {"Hire_Date": dt.date(2020, 8, 1), "Last_Promotion_Date": dt.date(2022, 7, 1), "Salary": 30.0, "Age": 29.0},
+        support | {"Employee_ID": "EMP1076", "Last_Promotion_Date": None, "Hire_Date": dt.date(2018, 7, 1), "Age": 65.0},
+        {"Hire_Date": dt.date(2020, 8, 1), "Last_Promotion_Date": None, "Age": None},
+    ])
+    waits = {r[0]: r[1] for r in reports.mean_wait_by_department(clean, AS_OF).collect()}
+    assert waits == {"customer support": 14 / 3, "finance": 5.0}
+    means = reports.cohort_means_report(clean, "customer support", "EMP1076", AS_OF).first()
+    assert (means.mean_salary, means.mean_tenure_years, means.mean_working_hours) == (20.0, 5.0, 40.0)
