@@ -196,6 +196,9 @@ def judge_quality(
     steps = certified_steps(
         labelled.select("stratum", "severity", (F.col("label") == 1).alias("good")), max_false_rejection, error
     )
+    # Once written, the few steps have a known size, so Spark broadcasts them and
+    # documents aren't exchanged by stratum.
+    steps = stage(steps, "quality-steps")
     rejected = F.coalesce(F.col("severity") <= F.col("step"), F.lit(False))
     return measured.join(steps, "stratum", "left").withColumn("kept", ~(F.col("base_failed") | rejected))
 
