@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.columns import as_row, null_safe_key, word_count
+from rosterkit.session import stage
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -137,6 +138,10 @@ def plan_mix(
         .groupBy("key", "block")
         .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     )
+    # Once written, the table of blocks has a known size, so Spark broadcasts it
+    # and documents aren't exchanged by block.
+    drawn = stage(drawn, "mix-blocks")
+    blocks.unpersist()
     planned = rows.join(drawn, ["key", "block"], "left").join(F.broadcast(sources), "key")
     none = F.array().cast("array<int>")
     return planned.select("row", "size", "source_size", "target", F.coalesce("shards", none).alias("shards"))
