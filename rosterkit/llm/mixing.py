@@ -147,9 +147,14 @@ def plan_mix(
     return planned.select("row", "size", "source_size", "target", F.coalesce("shards", none).alias("shards"))
 
 
-def mixed_documents(docs: DataFrame, shards: int = 16, seed: int = 0, files_per_shard: int = 4) -> DataFrame:
+def mixed_documents(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """The rows of the mix, repeated as often as they are taken, grouped by
-    output shard and shuffled within it. Same columns as ``docs``."""
+    output shard and shuffled within it. Same columns as ``docs``.
+
+    A shard is dealt into several lots, together some times the number of shuffle
+    partitions, so the session's setting decides how much a task holds."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files_per_shard = 4 * -(-partitions // shards)
     copies = plan_mix(docs, shards=shards, seed=seed).select("row", F.posexplode("shards").alias("copy", "shard"))
     lot = F.xxhash64(F.lit(seed), "copy", F.col("row.doc_id"))
     dealt = copies.withColumn("lot", lot).withColumn("file", F.pmod("lot", F.lit(files_per_shard)))

@@ -9,11 +9,12 @@ wanted share. Only then do documents move, once, to the range they belong to.
 
 The key has the text's hash in its upper and the document ID's in its lower
 bits. Equal texts are therefore neighbours and stay in one shard, unless they
-are so many that shards would become uneven: then the cut goes between them.
+are so many that ranges would become uneven: then the cut goes between them.
 
-A shard can consist of several ranges (``ranges_per_shard``), each sorted by a
-task of its own; the exact counts say how many rows come before a range, which
-makes the positions in a shard gapless.
+A shard consists of as many ranges of about ``range_bytes`` as its size needs, each
+sorted by a task of its own, so tasks stay small however large shards are. The exact
+counts say how many rows come before a range, which makes the positions in a shard
+gapless.
 
 Defined results: a null text counts as empty; rows that agree in text and ID are
 interchangeable and stay together; shards can stay empty if there are fewer
@@ -31,6 +32,7 @@ from rosterkit.session import stage
 KEY_BITS = 63
 ID_BITS = 23
 PROBES_PER_ROUND = 1 << 13
+RANGE_BYTES = 1 << 29
 
 
 def shard_key(text: Column, doc_id: Column) -> Column:
@@ -106,7 +108,7 @@ def shard_by_bytes(
     shards: int,
     id_col: str = "doc_id",
     text: str = "text",
-    ranges_per_shard: int = 1,
+    range_bytes: int = RANGE_BYTES,
     tolerance: float = 0.01,
 ) -> DataFrame:
     """Every document as ``row`` with its ``size`` (UTF-8 bytes and one for the
@@ -115,6 +117,8 @@ def shard_by_bytes(
     size = (F.octet_length(text_col) + 1).cast("bigint")
     key = shard_key(text_col, docs[id_col])
     keys = stage(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    ranges_per_shard = max(1, -(-total // (shards * range_bytes)))
     splitters = find_splitters(keys, shards * ranges_per_shard, tolerance)
     rows_before = [0, *(rows for _, rows in splitters)]
     # Rows before each range within its shard.

@@ -117,7 +117,8 @@ def test_certified_cutoffs_reject_bad_and_keep_good_documents(spark):
 def test_shards_are_even_and_gapless(spark, docs):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), (F.col("id") % 50).cast("int")).alias("text"))
     rows = rows.union(spark.range(3000, 4500).select("id", F.lit("a text with very many copies " * 3)))
-    placed = sharding.shard_by_bytes(rows, 4, ranges_per_shard=2).select("row.doc_id", "size", "shard", "slot").collect()
+    total = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    placed = sharding.shard_by_bytes(rows, 4, range_bytes=total // 8 + 1).select("row.doc_id", "size", "shard", "slot").collect()
     assert sorted(r.doc_id for r in placed) == list(range(4500))
     sizes = [sum(r["size"] for r in placed if r.shard == s) for s in range(4)]
     assert max(sizes) < 1.05 * min(sizes)
