@@ -70,7 +70,8 @@ def _sketch(size: int):
                 total = np.zeros(len(values) + 1, np.uint64)
                 np.cumsum(mix(values ^ np.uint64(salt)), out=total[1:])
                 sums.append(pa.array((total[ends[1:]] - total[ends[:-1]]).view(np.int64)))
-            sketches = pa.array([s[:KEEP].view(np.int64) for s in sets], pa.list_(pa.int64()))
+            # Halved, so that Spark's signed numbers have the same order.
+            sketches = pa.array([(s[:KEEP] >> np.uint64(1)).view(np.int64) for s in sets], pa.list_(pa.int64()))
             arrays = [batch.column("id"), pa.array(np.diff(ends), pa.int64()), *sums, sketches]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "set_a", "set_b", "sketch"])
 

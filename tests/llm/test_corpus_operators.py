@@ -73,6 +73,15 @@ def test_long_lists_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
     assert {r.id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_texts_that_another_one_extends_by_a_quarter_are_linked(spark):
+    rows = []
+    for i in range(400):  # 80 and 100 shingles, a similarity of exactly 0.8
+        text = [f"d{i}w{j}" for j in range(104)]
+        rows += [(2 * i, " ".join(text[:84])), (2 * i + 1, " ".join(text))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.id: r.component_id for r in found} == {i: i - i % 2 for i in range(800)}
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     split = [(t or "").split() for t in texts]
     count = {}
