@@ -10,7 +10,9 @@ The benchmark is a stated, limited set. It is hashed in parts of at most
 of every document as it is read. Around each hit, document and benchmark item are laid
 side by side and the best run of equal words is taken, in which a replaced word costs
 as much as ``MISMATCH`` equal ones gain. It counts as an overlap from
-``min_words`` equal words on, or if it has nearly all words of a shorter item.
+``min_words`` equal words on, or if it has nearly all words of a shorter item. So that
+a word replaced near an end doesn't hide a short item, equal words may also be spread
+over the item if they are at least ``WHOLE_PERCENT`` of it.
 
 Defined results: letters A-Z count as lower case; null and empty texts match nothing;
 items with fewer than ``SPAN`` words can't be told from chance and are not searched
@@ -36,13 +38,14 @@ SPAN = max(map(len, MASKS))
 PART_WORDS = 200_000
 MISMATCH = 4
 MIN_WORDS = 13
+WHOLE_PERCENT = 80
 FILTER_BITS = 24
 
 
 def seed_hashes(hashes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, where it fits into a text and the hash of what it compares."""
-    at = np.flatnonzero(left >= SPAN)
     for number, mask in enumerate(MASKS):
+        at = np.flatnonzero(left >= len(mask))
         total = np.full(len(at), number, np.uint64)
         for offset in (i for i, used in enumerate(mask) if used == "1"):
             total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[at + offset]
@@ -55,7 +58,8 @@ class Items:
     def __init__(self, ids: list, texts: list[str]):
         words = Words(pa.array(texts, pa.string()), lower=True)
         self.ids, self.first, self.hashes = ids, words.first, words.hashes()
-        found = [np.stack([h, at.astype(np.uint64)]) for at, h in seed_hashes(self.hashes, words.left())]
+        left = np.where(np.repeat(words.counts, words.counts) >= SPAN, words.left(), 0)
+        found = [np.stack([h, at.astype(np.uint64)]) for at, h in seed_hashes(self.hashes, left)]
         seeds = np.concatenate(found, axis=1)
         order = np.argsort(seeds[0], kind="stable")
         self.seeds, self.at = seeds[0][order], seeds[1][order].astype(np.int64)
@@ -81,6 +85,19 @@ def best_run(equal: np.ndarray) -> tuple[int, int, int]:
     return start, end, int(equal[start:end].sum())
 
 
+def overlap(equal: np.ndarray, item_words: int, min_words: int) -> tuple[int, int, int] | None:
+    """Start, end and equal words of what an item and a text have in common, if it
+    is enough."""
+    needed = min(min_words, -(-9 * item_words // 10))
+    run = best_run(equal)
+    if run[2] >= needed:
+        return run
+    at = np.flatnonzero(equal)
+    if len(at) >= needed and 100 * len(at) >= WHOLE_PERCENT * item_words:
+        return int(at[0]), int(at[-1]) + 1, len(at)
+    return None
+
+
 def _overlaps(items: Items, texts: pa.Array, min_words: int) -> dict[int, list[dict]]:
     words = Words(texts, lower=True)
     hashes, owner = words.hashes(), words.documents()
@@ -93,8 +110,9 @@ def _overlaps(items: Items, texts: pa.Array, min_words: int) -> dict[int, list[d
         first, last = words.first[doc], words.first[doc + 1]
         a, b = items.first[item], items.first[item + 1]
         low, high = max(a, first - shift), min(b, last - shift)
-        start, end, equal = best_run(items.hashes[low:high] == hashes[low + shift : high + shift])
-        if equal >= min(min_words, -(-9 * (b - a) // 10)):
+        common = overlap(items.hashes[low:high] == hashes[low + shift : high + shift], b - a, min_words)
+        if common:
+            start, end, equal = common
             found.setdefault(int(doc), []).append(
                 {
                     "item": items.ids[item], "doc_start": int(low + start + shift - first),

@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import combinations
 from math import comb
 
 import pytest
@@ -160,6 +161,20 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     assert decontaminate.drop_contaminated(rows, benchmark.limit(0)).count() == rows.count()
 
 
+def test_short_benchmark_items_are_found_whichever_word_is_replaced(spark):
+    docs, items = [], []
+    for n, replaced in [(n, 1) for n in range(10, 18)] + [(15, 2), (16, 2), (17, 2)]:
+        item = [f"n{n}r{replaced}w{i}" for i in range(n)]
+        items.append((len(items), " ".join(item)))
+        for gone in combinations(range(n), replaced):
+            leak = ["other" if i in gone else w for i, w in enumerate(item)]
+            docs.append((len(docs), " ".join([*words(len(docs), 20), *leak, *words(len(docs) + 1, 20)])))
+    half = " ".join([*words(1, 20), *items[5][1].split()[:8], *words(2, 20)])
+    rows = spark.createDataFrame([*docs, (-1, half)], "doc_id bigint, text string")
+    clean = decontaminate.drop_contaminated(rows, spark.createDataFrame(items, "item_id int, text string"))
+    assert [r.doc_id for r in clean.collect()] == [-1]
+
+
 def test_only_copies_of_line_chunks_are_removed(spark):
     lines = [f"line {w} {i}" for i, w in enumerate(words(4, 40))]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["before", *lines, "after"])), (3, "alone\nand short"), (4, None), (5, "")]
