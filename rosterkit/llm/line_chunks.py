@@ -1,16 +1,17 @@
 """Remove chunks of several lines that other documents already have.
 
 Lines are grouped into chunks at places that depend on the lines alone: where a
-rolling hash over ``ROLL`` line hashes is divisible by ``MEAN_LINES``. An inserted or
-deleted line therefore moves only the boundaries next to it, and a copied stretch of
-lines has the same chunks wherever it stands.
+rolling hash over ``ROLL`` line hashes is lower than at both neighbouring lines. An
+inserted or deleted line therefore moves only the boundaries next to it, and a copied
+stretch of lines has the same chunks wherever it stands. Two such places never adjoin,
+so a chunk has two lines at least, and three on average.
 
 Spark finds the hashes that recur and where each occurs first, by document ID and
 then position. Only recurring chunks are exchanged with their text; each is compared
 with the first one byte by byte and removed if it is equal.
 
-Defined results: lines end at ``\\n``; white space at the ends of a line counts; chunks
-of one line, or without a word, stay; null stays null; rows with the same ID
+Defined results: lines end at ``\\n``; white space at the ends of a line counts; documents
+of one line, and chunks without a word, stay; null stays null; rows with the same ID
 are one document; an empty table gives an empty result.
 """
 
@@ -28,7 +29,6 @@ from rosterkit.llm.words import byte_hashes, mix, pieces, sequence_hashes, text_
 from rosterkit.session import remove_staged, stage
 
 ROLL = 2
-MEAN_LINES = 3
 
 
 class Chunks:
@@ -52,8 +52,12 @@ class Chunks:
 
         number = np.arange(len(docs)) - np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
         full = np.flatnonzero(number >= ROLL - 1)
+        # The first line is never lowest, and the last always is: neither is cut off alone.
+        rolling = np.full(len(docs), np.iinfo(np.uint64).max)
+        rolling[full] = mix(sequence_hashes(hashes, full - (ROLL - 1), ROLL))
+        rolling[is_last] = 0
         cut = is_last.copy()
-        cut[full] |= mix(sequence_hashes(hashes, full - (ROLL - 1), ROLL)) % np.uint64(MEAN_LINES) == 0
+        cut[1:-1] |= (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] <= rolling[2:])
         last = np.flatnonzero(cut)
         first = np.append(0, last[:-1] + 1)
         self.doc, self.lines = docs[last], last - first + 1

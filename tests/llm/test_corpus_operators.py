@@ -183,6 +183,15 @@ def test_only_copies_of_line_chunks_are_removed(spark):
     assert found[2].n_removed > 20 and found[2].text.startswith("before") and found[2].text.endswith("after")
 
 
+def test_copies_of_whole_documents_lose_every_line(spark):
+    texts = ["\n".join(f"text {n} line {w}" for w in words(n, n, 9000)) for n in range(2, 80)]
+    rows = [(i, text) for i, text in enumerate(texts + texts)]
+    found = line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.id: (r.n_removed, r.text) for r in found} == {
+        i: (0, text) if i < len(texts) else (text.count("\n") + 1, "") for i, text in rows
+    }
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title><script>var a="<p>";</script></head><body class="with-sidebar"><nav>menu</nav>'
             '<div class="post-{0}"><h1>Head &amp; line</h1><p>Some <b>bo</b>ld\n text {0}.<p>More running text here.</div>'
