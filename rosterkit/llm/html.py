@@ -4,12 +4,15 @@ Pages of one site share a template, so the place of the article is better decide
 by all of them than by each alone:
 
 1. every page scores its containers by the text they hold outside links, menus,
-   forms, notices and the like, and votes for the path of the best one. A path
-   lists tags and classes from the page's root, with digits generalised, such as
-   ``body/div.post-#/article``;
+   forms, notices and the like, and votes for the path of the best one, with all
+   that belongs to the same article. A path lists tags and classes from the page's
+   root, with digits generalised, such as ``body/div.post-#/article``;
 2. Spark adds up the votes of each host;
 3. every page is read again, and its text is taken from the containers at the
-   host's winning path. A page without that path uses its own best container.
+   host's winning path, and from what else their article has on this page. A page
+   without that path uses its own best container.
+
+An article is an ``article`` element, or else all of ``main`` or the body.
 
 Text is cut into blocks at block-level tags. White space within a block becomes
 one space, and blocks are joined in page order by one space.
@@ -69,12 +72,14 @@ class Page(HTMLParser):
     """The text blocks of a page and the containers they lie in.
 
     ``blocks`` has (text, container, heading, letters outside links);
-    ``containers`` has (path, parent, aside) and starts with the root.
+    ``containers`` has (path, parent, aside) and starts with the root; ``tags`` has
+    the tag of each.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.containers: list[tuple[str, int, bool]] = [("", -1, False)]
+        self.tags = [""]
         self.blocks: list[tuple[str, int, bool, int]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
         self._text: list[str] = []
@@ -106,6 +111,7 @@ class Page(HTMLParser):
             path, _, within = self.containers[parent]
             classes = sorted(_DIGITS.sub("#", c) for k, v in attrs if k == "class" and v for c in v.split())
             self.containers.append((f"{path}/{'.'.join([tag, *classes])}", parent, aside or within))
+            self.tags.append(tag)
             self._open.append((tag, len(self.containers) - 1))
             self._links = 0
         elif tag in BLOCKS:
@@ -131,12 +137,11 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.containers[self._open[-1][1]][2]:
             self._text.append(data)
-            if not self._links:
+            if not self._links and any(map(str.isalnum, data)):
                 self._plain += len(data)
 
-    def best_container(self) -> int:
-        """The innermost container with most of the page's running text. Where
-        nothing but headings would be left out, its parent is taken."""
+    def _weights(self) -> tuple[list[int], list[int]]:
+        """Letters outside links in each container, with and without headings."""
         all_text, running = [0] * len(self.containers), [0] * len(self.containers)
         for _, at, heading, plain in self.blocks:
             all_text[at] += plain
@@ -145,15 +150,35 @@ class Page(HTMLParser):
             parent = self.containers[at][1]
             all_text[parent] += all_text[at]
             running[parent] += running[at]
-        weight = running if running[0] else all_text
+        return all_text, running if running[0] else all_text
+
+    def _whole(self, at: int, weight: list[int]) -> int:
+        """The innermost container around ``at`` with all text of its article."""
+        around = [at]
+        while around[-1]:
+            around.append(self.containers[around[-1]][1])
+        articles = [i for i in around if self.tags[i] == "article"]
+        end = articles[-1] if articles else next((i for i in around if self.tags[i] in ("main", "body")), 0)
+        return next(i for i in around if weight[i] == weight[end])
+
+    def best_container(self) -> int:
+        """The innermost container with most of the page's running text and all of
+        its article. Where nothing but headings would be left out, its parent is taken."""
+        all_text, weight = self._weights()
         best = max((i for i in range(len(weight)) if 10 * weight[i] >= 7 * weight[0]), default=0)
+        best = self._whole(best, weight)
         while best and weight[self.containers[best][1]] == weight[best] and all_text[self.containers[best][1]] > all_text[best]:
             best = self.containers[best][1]
         return best
 
     def text(self, path: str | None) -> str:
         """The text in the containers at ``path``, or else in the best one."""
-        chosen = {i for i, (p, _, _) in enumerate(self.containers) if p == path} or {self.best_container()}
+        chosen = {i for i, (p, _, _) in enumerate(self.containers) if p == path}
+        if chosen:
+            _, weight = self._weights()
+            chosen = {self._whole(i, weight) for i in chosen}
+        else:
+            chosen = {self.best_container()}
         for i, (_, parent, _) in enumerate(self.containers):
             if parent in chosen:
                 chosen.add(i)

@@ -202,6 +202,19 @@ def test_main_text_of_pages(spark):
     assert texts == {**{i: f"Head & line Some bold text {i}. More running text here." for i in range(3)}, 8: "", 9: "plain words"}
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    body = "<p>" + "The long body of the article. " * 8 + "</p>"
+    parts = ["<p>An intro of some words.</p><div class=outer><div class=body>{}</div></div>", "<div class=outer><div class=body>{}</div></div>",
+             "<blockquote>{}</blockquote><ul><li>A point.<li>Another.</ul>"]
+    whole = ["<body><nav>menu</nav><article>{}</article><p>Beside it.</p>", "<body><nav>menu</nav><div class=post>{}</div><ul> <li> <a>Home</a> | <a>Top</a> </ul>"]
+    body_text = " ".join(["The long body of the article."] * 8)
+    texts = [f"An intro of some words. {body_text}", body_text, f"{body_text} A point. Another."]
+    # Most pages of each host have no intro.
+    pages = [(f"http://{h}.example/", w.format(parts[k].format(body)), texts[k]) for h, w in enumerate(whole) for k in (0, 1, 1, 1, 2)]
+    found = html.extract_pages(spark.createDataFrame(pages, "url string, html string, expected string")).collect()
+    assert [r.text for r in found] == [r.row.expected for r in found]
+
+
 def test_models_separate_held_out_texts(spark):
     rng = random.Random(0)
     tongues = {"aa": "babebibobu", "bb": "xyzxzyzxyx", "cc": "kolmokulmi"}
