@@ -45,6 +45,18 @@ ASIDE = set(
 )
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd tr th caption figcaption pre address hr br option legend summary".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that have no content and no end tag.
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose end tag may be missing, and the start tags that end them.
+ENDED_BY = {
+    "p": set(
+        "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3"
+        " h4 h5 h6 header hr li dt dd main menu nav ol p pre search section summary table ul".split()
+    ),
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
+}
+ENDING = set().union(*ENDED_BY.values())
 # Words in class, id and role that mark such content on any element.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies"
@@ -94,6 +106,16 @@ class Page(HTMLParser):
             self.blocks.append((text, self._open[-1][1], self._heading, self._plain))
         self._text, self._plain = [], 0
 
+    def _end_unclosed(self, tag: str) -> None:
+        """Close the elements without end tag that end where ``tag`` starts."""
+        for i in range(len(self._open) - 1, 0, -1):
+            name = self._open[i][0]
+            if tag in ENDED_BY.get(name, ()):
+                self._end_block()
+                del self._open[i:]
+            elif name != "div" and (name in CONTAINERS or name in ASIDE):
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self._links += 1
@@ -101,7 +123,9 @@ class Page(HTMLParser):
         if tag == "body":  # whatever was open belongs to the head
             self._end_block()
             del self._open[1:]
-        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
+        if tag in ENDING:
+            self._end_unclosed(tag)
+        names = [v for k, v in attrs if k in ("class", "id", "role") and v and tag not in VOID]
         aside = tag in ASIDE or (
             bool(names) and tag not in ("html", "body", "main", "article") and _is_aside(" ".join(names).split())
         )

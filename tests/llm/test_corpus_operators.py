@@ -215,6 +215,17 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert [r.text for r in found] == [r.row.expected for r in found]
 
 
+@pytest.mark.parametrize("inner, text", [
+    ('<p>one</p><img class="banner" src=x><p>two</p><hr class="share"><input class="search">three', "one two three"),
+    ('<p>one<p class="notice">gone<p>two<p class="notice">gone<div>three</div>', "one two three"),
+    ('<ul><li>one<li class="ad">gone<ul><li>gone</ul>gone<li>two</ul>three', "one two three"),
+    ('<table><tr><td>one<td class="ad">gone<td>two<tr class="ad"><td>gone<tr><td>three</table>', "one two three"),
+    ('<p>one</p><div class="ad"><p>gone<p>gone</div>two', "one two"),
+])
+def test_marked_elements_without_end_tag_hide_only_their_own_text(inner, text):
+    assert html.Page(f"<body><article>{inner}</article>").text(None) == text
+
+
 def test_models_separate_held_out_texts(spark):
     rng = random.Random(0)
     tongues = {"aa": "babebibobu", "bb": "xyzxzyzxyx", "cc": "kolmokulmi"}
