@@ -127,7 +127,7 @@ def _has(sets: list[np.ndarray], rows: np.ndarray, values: np.ndarray) -> np.nda
     return found
 
 
-def _if_small(table: DataFrame) -> DataFrame:
+def if_small(table: DataFrame) -> DataFrame:
     """A staged table, marked for broadcast if it has few enough rows."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
@@ -145,7 +145,7 @@ def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
     return listed.where("rank <= kept - common + 1").select("value", "member")
 
 
-class _Linker:
+class Linker:
     """Verifies candidate pairs of classes and keeps track of the groups."""
 
     def __init__(self, docs: DataFrame, classes: DataFrame, size: int, similarity: float):
@@ -175,7 +175,7 @@ class _Linker:
     def sets_of(self, ids: DataFrame) -> DataFrame:
         """``id`` and ``shingles``, the whole shingle set, of some documents."""
         ids = stage(ids, "members")
-        texts = self.docs.join(_if_small(ids), "id", "left_semi").dropDuplicates(["id"])
+        texts = self.docs.join(if_small(ids), "id", "left_semi").dropDuplicates(["id"])
         kind = self.docs.schema["id"].dataType.simpleString()
         sets = stage(texts.mapInArrow(_sets(self.size), f"id {kind}, shingles binary"), "shingle-sets")
         remove_staged(ids)
@@ -215,10 +215,9 @@ class _Linker:
         return connected_components(links)
 
 
-def link_classes(docs: DataFrame, classes: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``node`` and ``component`` of every class linked with another."""
-    linker = _Linker(docs, classes, size, similarity)
-    lists = stage(inverted_lists(classes, similarity), "lists")
+def link_lists(linker: Linker, lists: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of every class linked with another. Linked ones have
+    at least one ``value`` of the staged ``lists`` in common."""
     pivots = lists.groupBy("value").agg(F.min("member").alias("pivot"))
     pairs = lists.join(pivots, "value").where("member != pivot")
     linker.link(pairs.select(F.col("pivot").alias("a"), F.col("member").alias("b")))
@@ -266,7 +265,8 @@ def near_duplicate_groups(
         .agg(F.min("id").alias("member"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies")),
         "classes",
     )
-    groups = link_classes(docs, classes, size, similarity)
+    lists = stage(inverted_lists(classes, similarity), "lists")
+    groups = link_lists(Linker(docs, classes, size, similarity), lists)
     found = classes.join(groups, classes["member"] == groups["node"], "left").select(
         *same_set, "copies", F.coalesce("component", "member").alias("component"), "member"
     )
