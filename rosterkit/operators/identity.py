@@ -153,8 +153,8 @@ def classify_rows(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     packable: bool | None = None,
 ) -> DataFrame:
-    """Attach to each row its ``action`` (keep, drop or rekey) and the first
-    ``order`` of its key (``first_order``)."""
+    """Attach to each row its ``action`` (keep, drop or rekey), the first ``order`` of
+    its key (``first_order``) and that of the key's most complete row (``keep_order``)."""
     profile = key_profile(df, key, identity, order, completeness, packable)
     counts = profile.select(key, F.col("key_rows").alias("__n"))
     joined = join_by_key(df, profile.drop("key_rows"), key, "left", max_broadcast_rows, counts)
@@ -164,7 +164,7 @@ def classify_rows(
         .when(F.col(order) == F.col("first_order"), F.lit(KEEP))
         .otherwise(F.lit(REKEY))
     )
-    return joined.withColumn("action", action).drop("same_person", "keep_order")
+    return joined.withColumn("action", action).drop("same_person")
 
 
 def keep_most_complete(df: DataFrame, key: str, identity: str, order: str, completeness: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 Each job takes a SparkSession and the folder holding ``staff_raw.parquet``,
 ``staff_clean.parquet`` and ``peer_subjects.parquet`` and returns a
-DataFrame. Jobs that publish tables write them under :func:`output_root`
-(``rosterkit.output.dir`` when set) and return what they wrote, read back.
+DataFrame. Jobs that publish tables write them under :func:`output_root` (in
+``rosterkit.output.dir`` when set), in place of those of an earlier run over the same
+folder, and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterkit import schema as S
 from rosterkit.functions import strip_edges
@@ -24,12 +26,14 @@ from rosterkit.operators.standardize import (
     parse_dates,
     strip_strings,
 )
-from rosterkit.plans import cleaning, features, reports
-from rosterkit.session import input_version, is_complete_output, output_root
+from rosterkit.plans import cleaning, features, merging, reports
+from rosterkit.session import input_version, output_root
 from rosterkit.sources.csv_io import read_table, write_table
+from rosterkit.sources.versions import current_version, version_number
 from rosterkit.sources.raw_export import read_peer_requests, read_raw_export, read_staff_clean
 
 ORDER = S.ORDER
+NOTE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
 def raw_path(tables_dir: str) -> str:
@@ -200,10 +204,28 @@ def audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw export and write the cleaned table."""
-    out = output_root(spark) + "/staff_clean"
+    out = output_root(spark, tables_dir) + "/staff_clean"
     return cleaning.clean_to_path(spark, _raw(spark, tables_dir), out)
 
 
+# The export of this time and later ones are merged into what was published before.
+MERGE_CUT = "2026-07-01 00:00:00"
+
+
+def merge_new_export(spark: SparkSession, tables_dir: str, cut: str = MERGE_CUT) -> DataFrame:
+    """Publish the cleaned rows exported before ``cut``, then merge the later ones in
+    without changing an ID published before."""
+    out = output_root(spark, tables_dir) + "/staff_merged"
+    new = F.col("exported_at") >= F.lit(cut).cast("timestamp_ntz")
+    cleaning.clean_to_path(spark, _raw(spark, tables_dir).where(~new), out)
+    return merging.merge_new_export(spark, out, _raw(spark, tables_dir).where(new))
+
+
+def trace_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every raw line, the cleaned record that stands for it."""
+    return merging.trace_raw_rows(_raw(spark, tables_dir))
+
+
 def write_features(spark: SparkSession, clean: DataFrame, out_path: str) -> DataFrame:
     """Write the 25-column feature table and read it back."""
     write_table(features.derive_features(clean), out_path)
@@ -212,7 +234,7 @@ def write_features(spark: SparkSession, clean: DataFrame, out_path: str) -> Data
 
 def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the six features to the cleaned table and write the feature table."""
-    out = output_root(spark) + "/staff_features"
+    out = output_root(spark, tables_dir) + "/staff_features"
     return write_features(spark, _clean(spark, tables_dir), out)
 
 
@@ -227,29 +249,28 @@ def clean_then_derive(
     which version of the raw export it came from; it is not reused for another.
     """
     note_path, version = cleaned_path.rstrip("/") + "_input", input_version(spark, raw_export)
-    if resume and is_complete_output(spark, cleaned_path) and is_complete_output(spark, note_path) and (
-        spark.read.text(note_path).first()["value"] == version
+    # The note names the version of the cleaned table too, which other jobs may replace.
+    described = lambda: f"{version} {version_number(spark, cleaned_path)}"
+    if resume and current_version(spark, note_path) and (
+        read_table(spark, note_path, NOTE_SCHEMA).first()["value"] == described()
     ):
         cleaned = cleaning.read_cleaned(spark, cleaned_path)
     else:
-        # An outdated note must not outlive the table that it describes.
-        note = lambda text: spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(note_path)
-        note("being written")
         cleaned = cleaning.clean_to_path(spark, read_raw_export(spark, raw_export), cleaned_path)
-        note(version)
+        write_table(spark.createDataFrame([(described(),)], NOTE_SCHEMA).coalesce(1), note_path)
     return write_features(spark, cleaned, features_path)
 
 
 def clean_and_derive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, write the cleaned table, then derive and write features from the
     written table, so the second step can restart from it."""
-    root = output_root(spark)
-    return clean_then_derive(spark, raw_path(tables_dir), root + "/staff_clean", root + "/staff_features")
+    root = output_root(spark, tables_dir)
+    return clean_then_derive(spark, raw_path(tables_dir), root + "/staff_clean", root + "/staff_clean_features")
 
 
 def write_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned table as a headed CSV folder and read it back."""
-    out = output_root(spark) + "/staff_clean_csv"
+    out = output_root(spark, tables_dir) + "/staff_clean_csv"
     write_table(_clean(spark, tables_dir).select(*S.RECORD_COLUMNS), out, "csv")
     return read_table(spark, out, S.CLEAN_SCHEMA, "csv")
 

@@ -409,3 +409,62 @@ UNIQUE_ID_CHECK_SQL = """SELECT sum(n)::BIGINT AS row_count, count(Employee_ID):
   count_if(Employee_ID IS NOT NULL AND n > 1)::BIGINT AS repeated_ids,
   COALESCE(sum(CASE WHEN Employee_ID IS NULL THEN n END), 0)::BIGINT AS null_ids
 FROM (SELECT Employee_ID, count(*) AS n FROM staff_clean GROUP BY Employee_ID)"""
+
+
+def _exported(sql: str, condition: str) -> str:
+    """The statement over the raw rows that meet a condition."""
+    return sql.replace("FROM staff_raw", f"FROM (SELECT * FROM staff_raw WHERE exported_at {condition})")
+
+
+_MERGE_CUT = "TIMESTAMP '2026-07-01 00:00:00'"
+_RECOGNISED = " AND ".join(
+    f'p."{c}" IS NOT DISTINCT FROM n."{c}"' for c in S.RECORD_COLUMNS if c != S.KEY and c not in S.IMPUTED_COLUMNS
+)
+
+MERGED_TABLE_SQL = f"""WITH published AS (
+{_exported(_CLEANING, '< ' + _MERGE_CUT)}
+SELECT {_RECORDS} FROM final
+), new_rows AS (
+{_exported(_BASE, '>= ' + _MERGE_CUT)}
+SELECT line_no, {_RECORDS} FROM imp
+), fresh AS (
+  SELECT n.* FROM new_rows n
+  WHERE NOT (n.Employee_ID IN (SELECT Employee_ID FROM published)
+             AND EXISTS (SELECT 1 FROM published p WHERE {_RECOGNISED}))
+), together AS (
+  SELECT 0 AS is_new, 0 AS line_no, {_RECORDS} FROM published
+  UNION ALL SELECT 1, line_no, {_RECORDS} FROM fresh
+), dedup AS (
+  SELECT min(is_new) AS is_new, min(line_no) AS line_no, {_RECORDS}, {_NULL_COUNT} AS null_count
+  FROM together GROUP BY ALL
+), placed AS (
+  SELECT *, count(*) OVER same_id AS row_count,
+    row_number() OVER (PARTITION BY Employee_ID ORDER BY is_new, line_no) AS place,
+    row_number() OVER (PARTITION BY Employee_ID ORDER BY null_count, is_new, line_no) AS fullness
+  FROM dedup WINDOW same_id AS (PARTITION BY Employee_ID)
+), names AS (
+  SELECT Employee_ID, count(DISTINCT Name) AS names FROM dedup GROUP BY Employee_ID
+), numbered AS (
+  SELECT p.*, names.names, CASE WHEN names.names <> 1 AND p.place > 1 THEN 1 ELSE 0 END AS rekeyed
+  FROM placed p JOIN names USING (Employee_ID)
+), largest AS (
+  SELECT max(CAST(substr(Employee_ID, 4) AS BIGINT)) AS n FROM together
+  WHERE regexp_matches(Employee_ID, '^EMP[0-9]+$')
+)
+SELECT CASE WHEN rekeyed = 1
+    THEN 'EMP' || CAST((SELECT n FROM largest) + row_number() OVER (PARTITION BY rekeyed ORDER BY line_no) AS VARCHAR)
+    ELSE Employee_ID END AS Employee_ID, {", ".join(f'"{c}"' for c in S.RECORD_COLUMNS[1:])}
+FROM numbered WHERE names <> 1 OR fullness = 1"""
+
+TRACED_ROWS_SQL = _CLEANING + f""", lines AS (
+  SELECT line_no, Employee_ID, min(line_no) OVER (PARTITION BY {_RECORDS}) AS copied FROM imp
+), chosen AS (
+  SELECT c.line_no, c.action, CASE WHEN c.action = 'drop' THEN
+      (SELECT k.line_no FROM classified k WHERE k.Employee_ID = c.Employee_ID AND k.action = 'keep') ELSE c.line_no END AS kept
+  FROM classified c
+)
+SELECT DISTINCT l.line_no, l.Employee_ID AS original_id,
+  CASE WHEN l.copied <> l.line_no THEN 'copy'
+       ELSE CASE c.action WHEN 'drop' THEN 'reentry' WHEN 'rekey' THEN 'rekeyed' ELSE 'kept' END END AS fate,
+  c.kept AS kept_line_no, f.Employee_ID AS final_id
+FROM lines l JOIN chosen c ON c.line_no = l.copied JOIN final f ON f.line_no = c.kept"""

@@ -33,11 +33,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds ``path``, and ``path`` as it names it."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, fs.makeQualified(hadoop_path)
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(named)
 
 
 def _one_machine(master: str) -> bool:
@@ -58,7 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        _, folder = _hadoop(spark, sc._jsc.hadoopConfiguration().get("hadoop.tmp.dir") + "/rosterkit")
+        _, folder = hadoop_path(spark, sc._jsc.hadoopConfiguration().get("hadoop.tmp.dir") + "/rosterkit")
         configured = folder.toString()
         if configured.startswith("file:") and not _one_machine(sc.master):
             raise RuntimeError(
@@ -75,14 +75,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where entry-point jobs write their tables: ``rosterkit.output.dir`` if
-    set, so that a later run replaces the tables of an earlier one, otherwise a
-    new folder under the checkpoint root."""
-    configured = spark.conf.get("rosterkit.output.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    return scratch_path(spark, "output")
+def output_root(spark: SparkSession, source: str = "") -> str:
+    """Where entry-point jobs publish their tables: ``rosterkit.output.dir``, or a folder
+    under the session's checkpoint root if it is not set. Tables made from different
+    ``source`` folders lie apart; a later run over the same one replaces them."""
+    root = spark.conf.get("rosterkit.output.dir", None) or checkpoint_root(spark) + "/output"
+    return f"{root.rstrip('/')}/{source_name(source)}" if source else root.rstrip("/")
+
+
+def source_name(source: str) -> str:
+    """A folder name for what belongs to one source path: its last part and a digest."""
+    parts = [p for p in source.rstrip("/").split("/") if p]
+    last = "".join(c if c.isalnum() or c in ".-" else "-" for c in parts[-1]) if parts else "root"
+    return f"{last}-{sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -95,7 +100,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    fs, folder = _hadoop(spark, path)
+    fs, folder = hadoop_path(spark, path)
     fs.deleteOnExit(folder)
     staged = spark.read.schema(df.schema).parquet(path)
     staged._staged_path = path
@@ -110,20 +115,14 @@ def remove_staged(*tables: DataFrame) -> None:
 
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
-    fs, folder = _hadoop(spark, path)
+    fs, folder = hadoop_path(spark, path)
     fs.delete(folder, True)
 
 
-def is_complete_output(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished write (Spark's success marker)."""
-    fs, marker = _hadoop(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(marker))
-
-
 def input_version(spark: SparkSession, path: str) -> str:
     """A text that changes whenever files under ``path`` do: their names, sizes
     and times of change."""
-    fs, folder = _hadoop(spark, path)
+    fs, folder = hadoop_path(spark, path)
     files, found = fs.listFiles(folder, True), []
     while files.hasNext():
         status = files.next()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rosterkit.sources.versions import current_version, new_version
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -32,16 +34,20 @@ CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", nullValu
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    else:
-        writer.format(fmt).save(path)
+    """Publish ``df`` at ``path`` in place of earlier output, which stays readable until
+    the new table is complete (see :mod:`rosterkit.sources.versions`)."""
+    with new_version(df.sparkSession, path) as folder:
+        writer = df.write.mode("overwrite")
+        if fmt == "csv":
+            writer.options(**CSV_OPTIONS).csv(folder)
+        else:
+            writer.format(fmt).save(folder)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table` with a declared schema."""
+    """Read a table written by :func:`write_table` with a declared schema. A plain
+    folder of files, as other tools write it, is read as it is."""
+    path = current_version(spark, path) or path
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return spark.read.schema(schema).format(fmt).load(path)

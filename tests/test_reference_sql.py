@@ -35,6 +35,8 @@ CASES = [
     (jobs.reconciliation, sql.RECONCILIATION_SQL),
     (jobs.audit, sql.CLEANING_AUDIT_SQL),
     (jobs.clean_employees, sql.CLEANED_TABLE_SQL),
+    (jobs.merge_new_export, sql.MERGED_TABLE_SQL),
+    (jobs.trace_raw_rows, sql.TRACED_ROWS_SQL),
     (jobs.raw_department_summary, sql.RAW_DEPARTMENT_SUMMARY_SQL),
     (jobs.clean_and_derive, sql.CLEAN_AND_DERIVE_SQL),
     (jobs.derive_features, sql.FEATURES_SQL),
