@@ -1,18 +1,11 @@
 """Keep the cleaned table and the department summary current as raw export
 files keep arriving.
 
-Every answer of the cleaning job depends on the whole export: medians are
-taken over all rows, the first row of an ID and the numbering of new IDs
-follow ``line_no`` across the feed, and a late row can change all of them.
-So the stream does not keep per-key state; it lands each micro-batch of raw
-rows in a bronze Parquet table (one folder per batch id, overwritten if the
-batch is replayed, so a restart neither loses nor repeats rows), together with
-the batch's value histogram of the imputed measures. Histograms of disjoint
-batches add up, so the exact department medians come from the small landed
-histograms instead of a scan of every landed row. The batch cleaning job then
-re-runs over the bronze table with those medians, replacing the published
-output. Late rows are never dropped: there is no watermark. The trigger
-interval sets how often the rebuild is paid for.
+Rows may arrive in any order and in any batches, and late rows count like all others:
+there is no watermark. After each batch the published table equals what the batch job
+makes of all rows so far. :class:`~rosterkit.streaming.state.CleaningState` remembers
+enough to clean again only what the batch changes; the published table is then written
+from what is already clean.
 """
 
 from __future__ import annotations
@@ -23,55 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterkit import schema as S
+from rosterkit.operators.identity import check_unique, raise_unless_unique
+from rosterkit.operators.joins import cache_scope
 from rosterkit.operators.partitioning import spread_narrow_input
 from rosterkit.plans import cleaning, reports
 from rosterkit.session import output_root
 from rosterkit.sources.csv_io import read_table, write_table
 from rosterkit.sources.raw_export import mark_raw_missing
-
-BATCH_COLUMN = "batch_id"
-
-
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Every raw row landed so far, with missing tokens and NaN as null."""
-    landed = spark.read.schema(S.RAW_SCHEMA).parquet(bronze_path)
-    return mark_raw_missing(landed.select(*S.RAW_SCHEMA.fieldNames()))
-
-
-def _land(batch: DataFrame, batch_id: int, bronze_path: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
+from rosterkit.streaming.state import BUCKETS, CleaningState
 
 
 def start_clean_stream(
     spark: SparkSession,
     source_path: str,
-    bronze_path: str,
+    state_path: str,
     out_path: str,
     checkpoint_location: str,
     summary_path: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the stream: land raw files, then rebuild the cleaned table at
-    ``out_path`` (and the department summary at ``summary_path``) after each
-    micro-batch. ``checkpoint_location`` makes the query restartable."""
+    """Start the stream: after each micro-batch of raw files, publish the cleaned table
+    at ``out_path`` and the department summary at ``summary_path``.
+
+    ``state_path`` and ``checkpoint_location`` belong to one source and one query. With
+    them, a stopped query goes on where it was."""
     reader = spark.readStream.schema(S.RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source_path)
-
-    histograms_path = bronze_path.rstrip("/") + "_histograms"
+    state = CleaningState(spark, state_path, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _land(spread_narrow_input(batch, S.ORDER), batch_id, bronze_path)
-        landed = spark.read.schema(S.RAW_SCHEMA).parquet(f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
-        standardized = cleaning.standardize_raw(mark_raw_missing(landed))
-        _land(cleaning.department_histogram(standardized), batch_id, histograms_path)
-        medians = cleaning.medians_from_histograms(spark.read.parquet(histograms_path).drop(BATCH_COLUMN))
-        cleaned = cleaning.clean_to_path(spark, read_bronze(spark, bronze_path), out_path, medians=medians)
+        with cache_scope():
+            state.add(cleaning.standardize_raw(mark_raw_missing(spread_narrow_input(batch, S.ORDER))), batch_id)
+            cleaned = state.cleaned(batch_id)
+            raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
+            write_table(cleaned, out_path)
         if summary_path is not None:
-            write_table(reports.department_summary(cleaned), summary_path)
+            write_table(reports.department_summary(cleaning.read_cleaned(spark, out_path)), summary_path)
 
     writer = raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     if available_now:
@@ -87,31 +72,24 @@ def single_file_source(path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
-def _run_to_end(spark: SparkSession, tables_dir: str, with_summary: bool) -> tuple[str, str]:
-    root = output_root(spark)
+def _run_to_end(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Run a stream of its own, by source and name, over all files that are new to it."""
+    root = f"{output_root(spark, tables_dir)}/{name}"
     source = single_file_source(f"{tables_dir.rstrip('/')}/staff_raw.parquet")
     out, summary = root + "/staff_clean", root + "/department_summary"
-    query = start_clean_stream(
-        spark,
-        source,
-        root + "/bronze",
-        out,
-        root + "/stream_checkpoint",
-        summary_path=summary if with_summary else None,
-    )
-    query.awaitTermination()
+    start_clean_stream(spark, source, root + "/state", out, root + "/checkpoint", summary).awaitTermination()
     return out, summary
 
 
 def stream_cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the cleaning stream over every raw file present and return the
     cleaned table it published."""
-    out, _ = _run_to_end(spark, tables_dir, with_summary=False)
+    out, _ = _run_to_end(spark, tables_dir, "cleaning_stream")
     return read_table(spark, out, S.CLEAN_SCHEMA)
 
 
 def stream_department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stream over every raw file present and return the department
     summary it published."""
-    _, summary = _run_to_end(spark, tables_dir, with_summary=True)
-    return spark.read.parquet(summary)
+    _, summary = _run_to_end(spark, tables_dir, "summary_stream")
+    return read_table(spark, summary, reports.department_summary(spark.createDataFrame([], S.CLEAN_SCHEMA)).schema)
