@@ -26,10 +26,10 @@ from rosterkit.operators.standardize import (
     parse_dates,
     strip_strings,
 )
-from rosterkit.plans import cleaning, features, merging, reports
+from rosterkit.plans import cleaning, features, merging, reports, review
 from rosterkit.session import input_version, output_root
 from rosterkit.sources.csv_io import read_table, write_table
-from rosterkit.sources.versions import current_version, version_number
+from rosterkit.sources.versions import current_version, new_version, version_number
 from rosterkit.sources.raw_export import read_peer_requests, read_raw_export, read_staff_clean
 
 ORDER = S.ORDER
@@ -378,3 +378,35 @@ def pay_outlier_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peer_comparison_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_peer_requests(spark, requests_path(tables_dir))
     return reports.peer_comparison_batch(_clean(spark, tables_dir), requests)
+
+
+# --- lists to review ----------------------------------------------------------
+
+
+def people_with_several_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who still hold several IDs in the cleaned table."""
+    return review.people_with_several_ids(clean_employees(spark, tables_dir))
+
+
+def propose_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What category texts without a synonym may stand for."""
+    return review.propose_synonyms(_raw(spark, tables_dir))
+
+
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's record with the time in which it held."""
+    return review.employee_history(_raw(spark, tables_dir))
+
+
+def correction_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable raw cells, written as one list per exporting system."""
+    found = review.correction_list(_raw(spark, tables_dir))
+    path = output_root(spark, tables_dir) + "/corrections"
+    with new_version(spark, path) as folder:
+        found.write.mode("overwrite").partitionBy("source").parquet(folder)
+    return read_table(spark, path, found.schema).select(*found.columns)
+
+
+def pay_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pay gap between women and men in the company and per department."""
+    return review.pay_gap_report(_clean(spark, tables_dir))

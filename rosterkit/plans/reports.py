@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit import schema as S
-from rosterkit.operators.impute import group_medians
 from rosterkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_by_key
 from rosterkit.operators.reports import (
     approx_group_medians,
@@ -25,6 +24,7 @@ from rosterkit.operators.reports import (
     point_lookup,
     spread,
 )
+from rosterkit.operators.selection import select_medians
 from rosterkit.plans.features import age_group, never_promoted, promotion_wait_years, tenure_years
 
 DEPT = "Department"
@@ -145,8 +145,46 @@ def approx_department_medians(clean: DataFrame, accuracy: int = 10_000) -> DataF
 # of each metric, one row per department) are computed once and the subject's
 # own value is taken out of them: the peer mean is
 # (department sum - own value) / (department count - own presence).
+#
+# A sum that holds a value like 1e300 or infinity has lost the others. Such extreme
+# values are therefore added up apart, by order of magnitude, and a subject's own value
+# is taken out of the sum of its own magnitude alone.
 # ---------------------------------------------------------------------------
 
+_MAGNITUDE = 40  # binary digits; larger values are extreme
+_NAN, _INFINITE, _MINUS_INFINITE = 1000, 1001, 1002
+
+
+def _magnitude(value: Column) -> Column:
+    """The order of magnitude of an extreme value; null for all others."""
+    size = F.abs(value)
+    return (
+        F.when(F.isnan(value), _NAN).when(value == float("inf"), _INFINITE).when(value == float("-inf"), _MINUS_INFINITE)
+        .when(size >= 2.0**_MAGNITUDE, F.floor(F.log2(size) / _MAGNITUDE).cast("int"))
+    )
+
+
+def _extreme_totals(rows: DataFrame) -> DataFrame:
+    """Per department, ``extremes``: for each metric and magnitude that has extreme
+    values, their sum and number."""
+    values = F.array(*(F.struct(F.lit(i).alias("metric"), F.col(m).alias("value")) for i, m in enumerate(S.PEER_METRICS)))
+    extreme = F.filter(values, lambda v: _magnitude(v["value"]).isNotNull())
+    listed = rows.where(F.col(DEPT).isNotNull()).select(DEPT, F.inline(extreme))
+    sums = listed.groupBy(DEPT, "metric", _magnitude(F.col("value")).alias("magnitude")).agg(
+        F.sum("value").alias("sum"), F.count(F.lit(1)).alias("n")
+    )
+    return sums.groupBy(DEPT).agg(F.collect_list(F.struct("metric", "magnitude", "sum", "n")).alias("extremes"))
+
+
+def _peer_extremes(metric: int, own: Column) -> Column:
+    """The sum of the extreme values of a subject's peers."""
+    def add(total: Column, part: Column) -> Column:
+        is_own = part["magnitude"].eqNullSafe(_magnitude(own))
+        others = F.when(part["magnitude"] >= _NAN, part["sum"]).otherwise(part["sum"] - own)
+        return total + F.when(~is_own, part["sum"]).when(part["n"] > 1, others).otherwise(0.0)
+
+    return F.aggregate(F.filter("extremes", lambda part: part["metric"] == metric), F.lit(0.0), add)
+
 
 def _metric_rows(clean: DataFrame, as_of: dt.date) -> DataFrame:
     rows = clean.withColumn("Tenure_Years", tenure_years(as_of))
@@ -154,12 +192,14 @@ def _metric_rows(clean: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def department_totals(clean: DataFrame, as_of: dt.date = S.AS_OF) -> DataFrame:
-    """Per department, the sum and the count of the non-null values of each metric."""
+    """Per department, the sum and the count of the non-null values of each metric,
+    with extreme values in sums of their own."""
     rows = _metric_rows(clean, as_of)
     aggs = []
     for i, m in enumerate(S.PEER_METRICS):
-        aggs += [F.sum(m).alias(f"__sum_{i}"), F.count(m).alias(f"__cnt_{i}")]
-    return group_agg(rows, DEPT, aggs)
+        usual = F.when(_magnitude(F.col(m)).isNull(), F.col(m))
+        aggs += [F.coalesce(F.sum(usual), F.lit(0.0)).alias(f"__sum_{i}"), F.count(m).alias(f"__cnt_{i}")]
+    return group_agg(rows, DEPT, aggs).join(_extreme_totals(rows), DEPT, "left")
 
 
 def _with_comparisons(subject_rows: DataFrame, totals: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -172,7 +212,8 @@ def _with_comparisons(subject_rows: DataFrame, totals: DataFrame, carry: Sequenc
         count = F.when(department_count.isNotNull(), department_count - own.isNotNull().cast("bigint")).otherwise(
             F.lit(0)
         )
-        total = F.col(f"__sum_{i}") - F.coalesce(own, F.lit(0.0))
+        usual = F.when(_magnitude(own).isNull(), F.coalesce(own, F.lit(0.0))).otherwise(0.0)
+        total = F.col(f"__sum_{i}") - usual + F.coalesce(_peer_extremes(i, own), F.lit(0.0))
         mean = F.when(count > 0, total / count)
         entries.append(
             F.struct(
@@ -221,7 +262,7 @@ def pay_outlier_review(clean: DataFrame, factor: float = 5.0, as_of: dt.date = S
     Medians are exact and count the outliers; those not above 0 find nobody.
     Employees without pay or department are never outliers.
     """
-    medians = group_medians(clean, DEPT, ["Salary"]).withColumnRenamed("Salary", "median_pay")
+    medians = select_medians(clean, DEPT, "Salary").withColumnRenamed("Salary", "median_pay")
     pay, median = F.col("Salary"), F.col("median_pay")
     outliers = (
         _metric_rows(clean, as_of)
