@@ -33,8 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.columns import limit_batches
-from rosterkit.llm.components import connected_components
 from rosterkit.llm.words import Words, mix, pieces, sequence_hashes, window_hashes
+from rosterkit.operators.components import connected_components
 from rosterkit.operators.joins import MAX_BROADCAST_ROWS
 from rosterkit.session import remove_staged, stage
 
@@ -163,6 +163,10 @@ class Linker:
         enough = F.when(F.size("sample") < KEEP, 100 * both >= self.percent * F.size("sample")).otherwise(both >= SHARED)
         return pairs.join(a, "a").join(b, "b").withColumn("sample", union).where(enough).select("a", "b")
 
+    def meet(self, others: DataFrame, members: DataFrame) -> DataFrame:
+        """Pairs of ``x`` and ``member`` that have a list but no group in common."""
+        return others.join(members, "value").where("x_component != component")
+
     def link(self, pairs: DataFrame) -> None:
         """Verify ``a`` and ``b`` of each pair on their whole shingle sets."""
         pairs = stage(self.possible(pairs.distinct()), "pairs")
@@ -239,8 +243,7 @@ def link_lists(linker: Linker, lists: DataFrame) -> DataFrame:
     short, long = open_lists.where(F.col("all") <= LONG_LIST), open_lists.where(F.col("all") > LONG_LIST)
     others = short.where("component != largest")
     others = others.select("value", F.col("member").alias("x"), F.col("component").alias("x_component"))
-    pairs = others.join(short, "value").where("x_component != component")
-    linker.link(pairs.select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")))
+    linker.link(linker.meet(others, short).select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")))
     if not long.isEmpty():
         linker.link_blocks(long)
     groups = linker.groups()

@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.columns import limit_batches
@@ -115,15 +115,27 @@ def rarest_blocks(sketches: DataFrame) -> DataFrame:
 class ParityLinker(Linker):
     """Rules out pairs of documents by the Hamming distance of their short sketches."""
 
-    def possible(self, pairs: DataFrame) -> DataFrame:
-        sketch = self.classes.select("member", "n", "bits")
-        a, b = sketch.toDF("a", "n_a", "bits_a"), sketch.toDF("b", "n_b", "bits_b")
-        flips = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    def sketches(self, name: str) -> DataFrame:
+        return self.classes.select(F.col("member").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+
+    def near(self, a: str, b: str) -> Column:
+        """Whether sizes and sketches allow a link. Two linked sets differ in at most
+        (1 - similarity) / (1 + similarity) of their sizes' sum."""
+        flips = F.zip_with(f"bits_{a}", f"bits_{b}", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         distance = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
-        total = F.col("n_a") + F.col("n_b")
-        near = (100 + self.percent) * distance <= (100 - self.percent) * total
-        sizes = 100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b")
-        return pairs.join(a, "a").join(b, "b").where(sizes & near).select("a", "b")
+        sizes = F.col(f"n_{a}"), F.col(f"n_{b}")
+        alike = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)
+        return alike & ((100 + self.percent) * distance <= (100 - self.percent) * (sizes[0] + sizes[1]))
+
+    def possible(self, pairs: DataFrame) -> DataFrame:
+        return pairs.join(self.sketches("a"), "a").join(self.sketches("b"), "b").where(self.near("a", "b")).select("a", "b")
+
+    def meet(self, others: DataFrame, members: DataFrame) -> DataFrame:
+        """As in any linker, but sketches are compared as documents meet, so the many
+        pairs that copies of a template make are never written."""
+        others, members = others.join(self.sketches("x"), "x"), members.join(self.sketches("member"), "member")
+        apart = F.col("x_component") != F.col("component")
+        return others.join(members, (others["value"] == members["value"]) & apart & self.near("x", "member")).select("x", "member")
 
 
 def shingle_links(

@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from rosterkit.llm import components
 from rosterkit.llm.parity_join import bands, most_apart, shingle_links, short_sketch
+from rosterkit.operators import components
 
 SCHEMA = "doc_id bigint, text string, n bigint"
 
