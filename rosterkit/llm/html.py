@@ -3,16 +3,18 @@
 Pages of one site share a template, so the place of the article is better decided
 by all of them than by each alone:
 
-1. every page scores its containers by the text they hold outside links, menus,
-   forms, notices and the like, and votes for the path of the best one, with all
-   that belongs to the same article. A path lists tags and classes from the page's
-   root, with digits generalised, such as ``body/div.post-#/article``;
-2. Spark adds up the votes of each host;
-3. every page is read again, and its text is taken from the containers at the
-   host's winning path, and from what else their article has on this page. A page
-   without that path uses its own best container.
-
-An article is an ``article`` element, or else all of ``main`` or the body.
+1. every page scores its containers by the running text they hold outside links,
+   menus, forms, notices and the like, and votes for the path of the best one. A
+   path lists tags and classes from the page's root, with digits generalised, such
+   as ``body/div.post-#/article``. Containers beside the best one that also hold
+   long paragraphs get a lesser vote;
+2. Spark adds up the votes of each host. It also counts how many different texts
+   stand at each path: where pages have the same few texts though their articles
+   differ, the path holds boilerplate;
+3. every page is read again. Its text is what stands in the containers at the
+   host's winning path, and at the paths beside it for which most of the same pages
+   voted, without the host's boilerplate. A page without the winning path uses its
+   own best container.
 
 Text is cut into blocks at block-level tags. White space within a block becomes
 one space, and blocks are joined in page order by one space.
@@ -26,8 +28,9 @@ dropped.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,8 +68,18 @@ ASIDE_WORDS = set(
     " footer copyright comment comments disqus reply replies respond share sharing social related recommended"
     " recommendations trending widget widgets skip search complementary contentinfo".split()
 )
-# Classes like "with-sidebar" describe a layout, not the element's content.
-LAYOUT_WORDS = {"with", "has", "no", "content", "main", "article", "body", "post", "page", "wrapper", "container"}
+# Classes like "with-sidebar" or "sidebar-layout" describe a page, not the element's content.
+LAYOUT_WORDS = {"with", "has", "no", "without", "layout"}
+# The header of one of these holds the article's title.
+ARTICLE_WORDS = {"article", "post", "entry", "story"}
+# A container beside the best one counts as part of the article from this many
+# letters a block on, and from this share of the best one's text.
+LONG_BLOCK = 120
+SIDE_SHARE = 0.1
+# Boilerplate has at most one text for this many pages and different articles.
+PAGES_PER_TEXT = 4
+# Paths on fewer of a host's pages than one in this many aren't judged.
+RARE_PATH = 20
 _CUT_TAG = re.compile(r"<[!/a-zA-Z][^<>]*\Z")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
@@ -75,7 +88,11 @@ _DIGITS = re.compile(r"\d+")
 def _is_aside(names: list[str]) -> bool:
     for name in names:
         words = [w.lower() for w in _WORD.findall(name)]
-        if words and (words[0] in ASIDE_WORDS or words[-1] in ASIDE_WORDS) and not LAYOUT_WORDS.intersection(words):
+        if not words or LAYOUT_WORDS.intersection(words):
+            continue
+        if words[-1] == "header" and ARTICLE_WORDS.intersection(words):
+            continue
+        if words[0] in ASIDE_WORDS or words[-1] in ASIDE_WORDS:
             return True
     return False
 
@@ -126,10 +143,11 @@ class Page(HTMLParser):
         if tag in ENDING:
             self._end_unclosed(tag)
         names = [v for k, v in attrs if k in ("class", "id", "role") and v and tag not in VOID]
-        aside = tag in ASIDE or (
+        titled = tag == "header" and any(name in ("article", "main") for name, _ in self._open)
+        aside = (tag in ASIDE and not titled) or (
             bool(names) and tag not in ("html", "body", "main", "article") and _is_aside(" ".join(names).split())
         )
-        if aside or tag in CONTAINERS:
+        if aside or titled or tag in CONTAINERS:
             self._end_block()
             parent = self._open[-1][1]
             path, _, within = self.containers[parent]
@@ -176,36 +194,69 @@ class Page(HTMLParser):
             running[parent] += running[at]
         return all_text, running if running[0] else all_text
 
-    def _whole(self, at: int, weight: list[int]) -> int:
-        """The innermost container around ``at`` with all text of its article."""
-        around = [at]
+    def best_container(self) -> int:
+        """The outermost ``article`` around most of the page's running text, or else
+        the largest container below ``main`` or the body that adds nothing but
+        headings to the innermost one with most of that text."""
+        _, weight = self._weights()
+        best = max((i for i in range(len(weight)) if 10 * weight[i] >= 7 * weight[0]), default=0)
+        around = [best]
         while around[-1]:
             around.append(self.containers[around[-1]][1])
         articles = [i for i in around if self.tags[i] == "article"]
-        end = articles[-1] if articles else next((i for i in around if self.tags[i] in ("main", "body")), 0)
-        return next(i for i in around if weight[i] == weight[end])
+        if articles:
+            return articles[-1]
+        for i in around[1:]:
+            if self.tags[i] in ("main", "body", "html", "") or weight[i] > weight[best]:
+                break
+            best = i
+        return self._with_title(best)
 
-    def best_container(self) -> int:
-        """The innermost container with most of the page's running text and all of
-        its article. Where nothing but headings would be left out, its parent is taken."""
+    def _with_title(self, best: int) -> int:
+        """The parent of ``best`` if headings are all that it adds."""
         all_text, weight = self._weights()
-        best = max((i for i in range(len(weight)) if 10 * weight[i] >= 7 * weight[0]), default=0)
-        best = self._whole(best, weight)
-        while best and weight[self.containers[best][1]] == weight[best] and all_text[self.containers[best][1]] > all_text[best]:
-            best = self.containers[best][1]
-        return best
-
-    def text(self, path: str | None) -> str:
-        """The text in the containers at ``path``, or else in the best one."""
-        chosen = {i for i, (p, _, _) in enumerate(self.containers) if p == path}
-        if chosen:
-            _, weight = self._weights()
-            chosen = {self._whole(i, weight) for i in chosen}
+        parent = self.containers[best][1]
+        return parent if best and weight[parent] == weight[best] and all_text[parent] > all_text[best] else best
+
+    def beside(self, best: int) -> list[int]:
+        """The containers next to ``best`` that hold long paragraphs as well."""
+        _, weight = self._weights()
+        parent = self.containers[best][1]
+        if not best or self.tags[best] == "article":
+            return []
+        number = [0] * len(self.containers)
+        for _, at, heading, plain in self.blocks:
+            number[at] += plain > 0 and not heading
+        for at in range(len(number) - 1, 0, -1):
+            number[self.containers[at][1]] += number[at]
+        return [
+            i for i, (_, up, _) in enumerate(self.containers)
+            if up == parent and i != best and weight[i] >= max(SIDE_SHARE * weight[best], LONG_BLOCK * number[i], 1)
+        ]
+
+    def fingerprints(self) -> list[int]:
+        """A number for all text in each container, 0 if there is none."""
+        prints = [0] * len(self.containers)
+        for text, at, _, _ in self.blocks:
+            prints[at] = crc32(text.encode("utf-8", "replace"), prints[at]) or 1
+        for at in range(len(prints) - 1, 0, -1):
+            if prints[at]:
+                parent = self.containers[at][1]
+                prints[parent] = crc32(prints[at].to_bytes(4, "big"), prints[parent]) or 1
+        return prints
+
+    def text(self, paths: Collection[str] = (), boilerplate: Collection[str] = ()) -> str:
+        """The text in the containers at ``paths``, of which the first decides, or
+        else in the best one; never that at the ``boilerplate`` paths."""
+        if paths and any(path == paths[0] for path, _, _ in self.containers):
+            chosen = {i for i, (path, _, _) in enumerate(self.containers) if path in paths}
         else:
             chosen = {self.best_container()}
-        for i, (_, parent, _) in enumerate(self.containers):
+        for i, (path, parent, _) in enumerate(self.containers):
             if parent in chosen:
                 chosen.add(i)
+            if path in boilerplate:
+                chosen.discard(i)
         return " ".join(text for text, at, _, _ in self.blocks if at in chosen)
 
 
@@ -215,32 +266,65 @@ def url_host(url: Column) -> Column:
     return F.coalesce(host, F.lit(""))
 
 
+VOTES = "host string, path string, best int, beside int, text bigint, page bigint"
+
+
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page and path with text: its votes, and fingerprints of the text there
+    and of the page."""
     for batch in pieces(batches, "html"):
-        votes: dict[tuple[str, str], int] = {}
+        rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             page = Page(html or "")
-            best = page.best_container()
-            if best:
-                key = host, page.containers[best][0]
-                votes[key] = votes.get(key, 0) + 1
-        hosts, paths = [k[0] for k in votes], [k[1] for k in votes]
-        yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "path": pa.array(paths, pa.string()), "votes": pa.array(votes.values(), pa.int64())})
+            best, prints = page.best_container(), page.fingerprints()
+            beside = {page.containers[i][0] for i in page.beside(best)}
+            texts: dict[str, int] = {}
+            for (path, _, _), text in zip(page.containers, prints):
+                if text:
+                    texts[path] = crc32(text.to_bytes(4, "big"), texts.get(path, 0))
+            winner = page.containers[best][0]
+            rows += [(host, path, int(path == winner != ""), int(path in beside), text, prints[0]) for path, text in texts.items()]
+        kinds = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        names = [column.split()[0] for column in VOTES.split(", ")]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host`` and ``path``: where most pages of each host have their text."""
+    """What the pages of each ``host`` agree on: ``paths`` of the article, the winning
+    one first, and paths of ``boilerplate``."""
     rows = pages.select(url_host(pages[url]).alias("host"), pages[html].alias("html"))
-    votes = rows.mapInArrow(_votes, "host string, path string, votes bigint").groupBy("host", "path").agg(
-        F.sum("votes").alias("votes")
+    votes = rows.mapInArrow(_votes, VOTES).groupBy("host", "path").agg(
+        F.sum("best").alias("best"),
+        F.sum("beside").alias("beside"),
+        F.count(F.lit(1)).alias("seen"),
+        F.approx_count_distinct("text").alias("texts"),
+        F.approx_count_distinct("page").alias("pages"),
+    )
+    votes = stage(votes, "path-votes")
+    winner = F.max(F.struct("best", "path", "texts")).alias("winner")
+    hosts = votes.groupBy("host").agg(winner, F.sum("best").alias("voters")).where("winner.best > 0")
+    # A path on a stated share of the pages: so there are few of them, however large the host is.
+    common = votes.where("path <> ''").join(hosts, "host").where(F.col("seen") * RARE_PATH >= F.col("voters"))
+    inside_out = F.startswith(F.concat("winner.path", F.lit("/")), F.concat("path", F.lit("/")))
+    repeated = ~inside_out & (F.col("texts") * PAGES_PER_TEXT <= F.least("pages", "winner.texts"))
+    joins = ~inside_out & ~repeated & (F.col("beside") * 2 > F.col("winner.best"))
+    judged = common.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(joins, F.col("path")))).alias("beside"),
+        F.sort_array(F.collect_list(F.when(repeated, F.col("path")))).alias("boilerplate"),
+    )
+    none = F.array().cast("array<string>")
+    return hosts.join(judged, "host", "left").select(
+        "host",
+        F.concat(F.array("winner.path"), F.coalesce("beside", none)).alias("paths"),
+        F.coalesce("boilerplate", none).alias("boilerplate"),
     )
-    return votes.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
-        paths, pages = batch.column("path").to_pylist(), batch.column("html").to_pylist()
-        texts = [Page(html or "").text(path) for path, html in zip(paths, pages)]
+        columns = [batch.column(name).to_pylist() for name in ("html", "paths", "boilerplate")]
+        texts = [Page(html or "").text(paths or (), boilerplate or ()) for html, paths, boilerplate in zip(*columns)]
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 
@@ -252,7 +336,7 @@ def extract_pages(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     rows = pages.select(
         as_row(pages, [c for c in pages.columns if c != html]), url_host(pages[url]).alias("host"), pages[html].alias("html")
     )
-    located = rows.join(paths, "host", "left").select("row", "html", "path")
+    located = rows.join(paths, "host", "left").select("row", "html", "paths", "boilerplate")
     return located.mapInArrow(_extract, located.select("row", F.lit("").alias("text")).schema)
 
 

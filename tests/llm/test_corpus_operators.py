@@ -215,6 +215,38 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert [r.text for r in found] == [r.row.expected for r in found]
 
 
+ASIDES = "page-footer page-header main-menu main-nav content-sidebar post-share post-comments article-comments".split()
+
+
+@pytest.mark.parametrize("name", ASIDES)
+def test_marked_boilerplate_goes_and_titles_stay(name):
+    box = f'<div class="{name}"><p>Some other text of the site, as long as a paragraph may be.</p></div>'
+    title = "<header><h1>Title</h1></header>"
+    assert html.Page(f"<body>{box}<article>{title}<p>The text.</p>{box}</article>{box}").text() == "Title The text."
+    page = f'<body>{box}<div class="post-header"><h1>Title</h1></div><p>The text.</p>{box}'
+    assert html.Page(page).text() == "Title The text."
+
+
+def test_the_vote_of_a_host_decides_what_its_pages_keep(spark):
+    def page(i, article, box):
+        lead = " ".join(words(i, 40))
+        return (f'<body><div class="a{i}"><div class="b"><p>{lead}</p></div><div class="c"><h1>Title {i}</h1><p>{article}</p>'
+                f'<div class="d"><p>The same words on every page.</p></div></div><div class="e"><p>{box}</p></div></div>'), lead
+
+    rows = []
+    for i in range(12):
+        article, box = " ".join(words(100 + i, 200)), " ".join(words(200 + i, 6))
+        if i == 11:  # on its own, this page would take its box for the article
+            article, box = "Very short.", " ".join(words(300, 900))
+        text, lead = page(i, article, box)
+        rows.append((i, "http://a.example/", text, f"{lead} Title {i} {article}"))
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, expected string")
+    found = {r.row.page_id: (r.text, r.row.expected) for r in html.extract_pages(pages).collect()}
+    assert all(text == expected for text, expected in found.values())
+    assert html.Page(rows[11][2]).text() != rows[11][3]
+    assert html.extract_pages(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("inner, text", [
     ('<p>one</p><img class="banner" src=x><p>two</p><hr class="share"><input class="search">three', "one two three"),
     ('<p>one<p class="notice">gone<p>two<p class="notice">gone<div>three</div>', "one two three"),
@@ -223,7 +255,7 @@ def test_all_parts_of_an_article_are_kept(spark):
     ('<p>one</p><div class="ad"><p>gone<p>gone</div>two', "one two"),
 ])
 def test_marked_elements_without_end_tag_hide_only_their_own_text(inner, text):
-    assert html.Page(f"<body><article>{inner}</article>").text(None) == text
+    assert html.Page(f"<body><article>{inner}</article>").text() == text
 
 
 def test_models_separate_held_out_texts(spark):
