@@ -14,9 +14,12 @@ as much as ``MISMATCH`` equal ones gain. It counts as an overlap from
 a word replaced near an end doesn't hide a short item, equal words may also be spread
 over the item if they are at least ``WHOLE_PERCENT`` of it.
 
+Items with fewer than ``SPAN`` words are too short for masks and are found where all
+their words stand in a row. Under ``PHRASE_WORDS`` words that can be chance, as with
+an answer like "yes"; such an item is found only in a document that has no other words.
+
 Defined results: letters A-Z count as lower case; null and empty texts match nothing;
-items with fewer than ``SPAN`` words can't be told from chance and are not searched
-for; repeated benchmark rows give one result; an empty benchmark gives none.
+repeated benchmark rows give one result; an empty benchmark gives none.
 """
 
 from __future__ import annotations
@@ -29,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.llm.columns import as_row, limit_batches, word_count
-from rosterkit.llm.words import Words, mix, pieces
+from rosterkit.llm.words import Words, mix, pieces, sequence_hashes
 from rosterkit.session import stage
 
 # Compared positions of each mask. No single replaced word breaks all of them.
 MASKS = ("1111101", "11011011", "101101011", "1101100101")
 SPAN = max(map(len, MASKS))
+PHRASE_WORDS = 5
 PART_WORDS = 200_000
 MISMATCH = 4
 MIN_WORDS = 13
@@ -52,6 +56,15 @@ def seed_hashes(hashes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarr
         yield at, mix(total)
 
 
+def equal_pairs(hashes: np.ndarray, known: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a position in ``hashes`` and an entry of ``at`` with an equal
+    hash in ``known``, which is sorted."""
+    low = np.searchsorted(known, hashes, side="left")
+    n = np.searchsorted(known, hashes, side="right") - low
+    ranks = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(np.arange(len(hashes)), n), at[np.repeat(low, n) + ranks]
+
+
 class Items:
     """The seeds of a part of the benchmark, sorted for lookup."""
 
@@ -64,16 +77,32 @@ class Items:
         order = np.argsort(seeds[0], kind="stable")
         self.seeds, self.at = seeds[0][order], seeds[1][order].astype(np.int64)
         self.item = words.documents()
+        # Short items by length: the sorted hashes of their words, and where they start.
+        self.short = {}
+        for n in range(1, SPAN):
+            at = words.first[:-1][words.counts == n]
+            if len(at):
+                whole = sequence_hashes(self.hashes, at, n)
+                order = np.argsort(whole, kind="stable")
+                self.short[n] = whole[order], at[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a position in ``hashes`` and a benchmark word with that seed."""
         likely = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
-        low = np.searchsorted(self.seeds, hashes[likely], side="left")
-        n = np.searchsorted(self.seeds, hashes[likely], side="right") - low
-        ranks = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        return np.repeat(likely, n), self.at[np.repeat(low, n) + ranks]
+        which, at = equal_pairs(hashes[likely], self.seeds, self.at)
+        return likely[which], at
+
+    def short_hits(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a word in a text and the first word of a short item found there."""
+        for n, (known, starts) in self.short.items():
+            if n < PHRASE_WORDS:
+                at = words.first[:-1][words.counts == n]
+            else:
+                at = np.flatnonzero(words.left() >= n)
+            which, item_at = equal_pairs(sequence_hashes(hashes, at, n), known, starts)
+            yield at[which], item_at
 
 
 def best_run(equal: np.ndarray) -> tuple[int, int, int]:
@@ -105,6 +134,8 @@ def _overlaps(items: Items, texts: pa.Array, min_words: int) -> dict[int, list[d
     for at, seeds in seed_hashes(hashes, words.left()):
         which, item_at = items.hits(seeds)
         lines.append(np.stack([owner[at[which]], items.item[item_at], at[which] - item_at]))
+    for at, item_at in items.short_hits(words, hashes):
+        lines.append(np.stack([owner[at], items.item[item_at], at - item_at]))
     found: dict[int, list[dict]] = {}
     for doc, item, shift in np.unique(np.concatenate(lines, axis=1), axis=1).T:
         first, last = words.first[doc], words.first[doc + 1]

@@ -2,9 +2,12 @@
 
 Each source's documents are dealt into blocks by a hash of their ID. A source's
 target says how often its words are to be taken: every block is taken as many
-whole times as fit, and the rest of the target is filled with whole blocks in
-hashed, that is permuted, order, and one more that fits the gap best. A splitting tree then divides the block copies
-of all sources among the output shards: at each node a multivariate
+whole times as fit, and the rest of the target is filled with whole blocks. Blocks
+that hold a notable share of their source, as one with a very long document does,
+are tried first and the others in hashed, that is permuted, order; each is taken if
+it still fits, and in the end the one that comes nearest to what is missing. A
+splitting tree then divides the block copies of all sources among the output
+shards: at each node a multivariate
 hypergeometric draw decides how many of each source go left, so the quotas add
 up exactly and every shard is a fair sample of the mix. Shards draw disjoint
 runs of each source's permuted block copies, and rows are shuffled within a
@@ -23,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 # Blocks of a source: its target is met to a small part of one.
 BLOCKS = 1024
+# From this share of their source on, blocks are tried before others.
+LARGE_SHARE = 0.01
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: int = MAX_REPEATS) -> list[float]:
@@ -72,6 +78,27 @@ def splitting_tree(counts: Sequence[int], shards: int, seed: int) -> np.ndarray:
     return quotas
 
 
+def fill_target(blocks: pd.DataFrame) -> pd.DataFrame:
+    """How many ``copies`` of each block of one source its target takes.
+
+    A source has ``BLOCKS`` blocks at most, however many documents it has."""
+    size, source_size, target = blocks["size"], int(blocks["source_size"].iloc[0]), blocks["target"].iloc[0]
+    passes = int(target // source_size) if source_size else 1
+    missing = target - passes * source_size
+    large = size.where(size >= LARGE_SHARE * source_size, 0)
+    blocks = blocks.assign(large=-large, copies=passes).sort_values(["large", "block"], ignore_index=True)
+    if missing > 0:
+        more = np.zeros(len(blocks), dtype=bool)
+        for i, words in enumerate(blocks["size"]):
+            if words <= missing:
+                more[i], missing = True, missing - words
+        off = (blocks["size"] - missing).abs().where(~more, np.inf)
+        if off.min() < missing:
+            more[off.argmin()] = True
+        blocks["copies"] += more
+    return blocks[["source_no", "key", "block", "copies"]]
+
+
 def plan_mix(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -105,23 +132,12 @@ def plan_mix(
         "source_no int, key string, source_size bigint, target double",
     )
 
-    # Whole passes over a source, then the first blocks that fit into the rest,
-    # then the one later block that comes nearest to what is still missing.
-    source_blocks = Window.partitionBy("key")
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
-    fits = (F.col("rest") > 0) & (F.col("end") <= F.col("rest"))
-    gap = F.col("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("end"))).over(source_blocks), F.lit(0))
-    nearest = F.row_number().over(source_blocks.orderBy("fits", F.abs(F.col("gap") - F.col("size")), "block"))
-    fills = (nearest == 1) & ~F.col("fits") & (F.abs(F.col("gap") - F.col("size")) < F.col("gap"))
     taken = (
         blocks.join(F.broadcast(sources), "key")
-        .withColumn("passes", passes)
-        .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-        .withColumn("end", F.sum("size").over(source_blocks.orderBy("block")))
-        .withColumn("fits", fits)
-        .withColumn("gap", gap)
-        .withColumn("copies", (F.col("passes") + (F.col("fits") | fills).cast("int")).cast("int"))
+        .groupBy("source_no")
+        .applyInPandas(fill_target, "source_no int, key string, block int, copies int")
         .where("copies > 0")
+        .persist()
     )
     counts = dict(map(tuple, taken.groupBy("source_no").agg(F.sum("copies")).collect()))
     quotas = splitting_tree([counts.get(i, 0) for i in range(len(found))], shards, seed) if found else None
@@ -141,6 +157,7 @@ def plan_mix(
     # Once written, the table of blocks has a known size, so Spark broadcasts it
     # and documents aren't exchanged by block.
     drawn = stage(drawn, "mix-blocks")
+    taken.unpersist()
     blocks.unpersist()
     planned = rows.join(drawn, ["key", "block"], "left").join(F.broadcast(sources), "key")
     none = F.array().cast("array<int>")

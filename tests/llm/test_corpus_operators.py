@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import combinations
 from math import comb
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,27 @@ def test_mix_meets_targets_with_exact_quotas(spark, docs):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.3, 0.45, 0.64, 0.8, 0.97, 1.5, 2.9])
+def test_one_dominant_document_leaves_the_target_in_reach(share):
+    for seed in range(40):
+        rng = random.Random(seed)
+        sizes = [rng.randrange(20, 200) for _ in range(600)]
+        sizes[rng.randrange(600)] = int(sum(sizes) * 0.37 / 0.63)
+        total, blocks = sum(sizes), pd.DataFrame({"size": sizes, "block": range(600)})
+        taken = mixing.fill_target(blocks.assign(source_no=0, key="a", source_size=total, target=share * total))
+        words_taken = (taken.set_index("block")["copies"] * blocks["size"]).sum()
+        assert abs(words_taken - share * total) < 0.01 * total and taken["copies"].max() <= 3
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote the old song"), (2, "yes"), (3, "one two three four five six seven eight nine")], "item_id int, text string")
+    texts = ["so who WROTE the\nold song then", "who wrote the new old song", "Yes", "yes it is", "zero one two three four five six seven eight nine",
+             "one two three four five six seven eight ten", "who wrote the old", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()}
+    assert clean == {1, 3, 5, 6, 7, 8}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, docs):
     item = words(77, 30)
     leak = [*words(78, 50), *item[:12], "other", *item[13:], *words(79, 50)]
