@@ -23,6 +23,8 @@ documents than shards; input columns keep their names and values.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +44,11 @@ def shard_key(text: Column, doc_id: Column) -> Column:
     return F.shiftleft(text_part, ID_BITS).bitwiseOR(id_part)
 
 
-def _table(values: list[int]) -> Column:
-    return F.array(*(F.lit(v).cast("bigint") for v in values)).cast("array<bigint>")
+def _table(values: Iterable[int]) -> Column:
+    """A constant array. It enters the plan as one text, which Spark evaluates once,
+    so that hundreds of thousands of values are planned as fast as a few."""
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")
 
 
 def interval_of(key: Column, bounds: list[int]) -> Column:
@@ -80,7 +85,10 @@ def find_splitters(
         intervals = {at for at, _, _ in open_at.values()}
         finer = bits - max(1, (PROBES_PER_ROUND // len(intervals)).bit_length() - 1)
         finer = max(finer, ID_BITS if bits > ID_BITS else 0)
-        inside = keys.where(F.shiftright("key", bits).isin(*intervals)) if bits < KEY_BITS else keys
+        inside = keys
+        if bits < KEY_BITS:  # one row for each open interval, of which there are fewer than parts
+            wanted_cells = keys.sparkSession.range(1).select(F.explode(_table(intervals)).alias("interval"))
+            inside = keys.join(F.broadcast(wanted_cells), F.shiftright("key", bits) == F.col("interval"), "left_semi")
         counted = inside.groupBy(F.shiftright("key", finer).alias("cell")).agg(F.sum("size"), F.count(F.lit(1)))
         cells: dict[int, list[tuple[int, int, int]]] = {at: [] for at in intervals}
         for cell, size, rows in sorted(map(tuple, counted.collect())):

@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions. All texts are made up for the test."""
 
 import random
+import time
 from hashlib import sha256
 from itertools import combinations
 from math import comb
@@ -140,6 +141,16 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert sharding.shard_by_bytes(docs.limit(0), 4).count() == 0
 
 
+def test_very_many_ranges_are_planned_in_seconds(spark):
+    bounds = list(range(0, 2_000_000, 10))
+    started = time.monotonic()
+    keys = spark.range(0, 2_000_100, 9_999).select("id", sharding.interval_of(F.col("id"), bounds).alias("range"))
+    assert all(r.range == min(r.id // 10 + 1, len(bounds)) for r in keys.collect())
+    splitters = sharding.find_splitters(spark.range(300_000).select(F.xxhash64("id").bitwiseAND((1 << 63) - 1).alias("key"), F.lit(1).alias("size")), 20_000, 0.2)
+    assert len(splitters) == 19_999 and splitters == sorted(splitters)
+    assert time.monotonic() - started < 60
+
+
 def test_mix_meets_targets_with_exact_quotas(spark, docs):
     assert mixing.target_sizes([10, 1000], [5, 2]) == [30.0, 980.0]
     quotas = mixing.splitting_tree([100, 7, 0], 4, seed=1)
