@@ -1,22 +1,19 @@
 """Duplicate rows and duplicate keys.
 
-Everything here is set-based. Per-key facts come from ``groupBy(key)``
-aggregates, which combine map-side, so a placeholder key that covers a large
-share of all rows never lands whole in one task. Per-row decisions come from
-joining rows with the facts of repeated keys only: broadcast when that table
-is small enough (checked), so the rows are not shuffled at all, otherwise a
-shuffle join whose skewed key partition adaptive execution splits. No window
-is partitioned by the key over row-level data.
+Rows are decided on in one shuffle by their key: there, copies and the rows of a key are
+neighbours. Keys that hold a large share of all rows, such as a placeholder, stay out of
+it, so none lands whole in one task. Their facts come from a ``groupBy(key)`` aggregate,
+which combines map-side, and are broadcast; there are few such keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterkit.operators.joins import MAX_BROADCAST_ROWS, join_by_key
+from rosterkit.operators.joins import MAX_BROADCAST_ROWS
 from rosterkit.operators.sequence import number_rows
 
 SAME_PERSON = "same_person"
@@ -27,6 +24,9 @@ KEEP = "keep"  # key held once, the chosen row of a re-entered person, or the fi
 DROP = "drop"  # a less complete re-entry of the same person
 REKEY = "rekey"  # a later row of a key shared by different people
 
+# A key with more than this part of all rows is kept out of the shuffle by key.
+MOST_FREQUENT = 1000
+
 
 def drop_exact_duplicates(df: DataFrame, cols: Sequence[str], order: str) -> DataFrame:
     """Keep one row per distinct value of ``cols`` (null equal to null), the one
@@ -144,6 +144,15 @@ def key_profile(
     )
 
 
+def frequent_keys(df: DataFrame, key: str, most: int = MOST_FREQUENT) -> list:
+    """Keys that hold more than a ``most``-th of the rows, so fewer than ``most``.
+
+    They are found with a sketch of fixed size. It may miss or add a key near that share."""
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {10 * most})")
+    found = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).first()
+    return [entry["item"] for entry in found["top"] or [] if entry["count"] * most > found["rows"]]
+
+
 def classify_rows(
     df: DataFrame,
     key: str,
@@ -151,13 +160,39 @@ def classify_rows(
     order: str,
     completeness: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    packable: bool | None = None,
+    distinct_over: Sequence[str] = (),
+    frequent: Sequence | None = None,
 ) -> DataFrame:
     """Attach to each row its ``action`` (keep, drop or rekey), the first ``order`` of
-    its key (``first_order``) and that of the key's most complete row (``keep_order``)."""
-    profile = key_profile(df, key, identity, order, completeness, packable)
-    counts = profile.select(key, F.col("key_rows").alias("__n"))
-    joined = join_by_key(df, profile.drop("key_rows"), key, "left", max_broadcast_rows, counts)
+    its key (``first_order``) and that of the key's most complete row (``keep_order``).
+
+    With ``distinct_over``, which includes the key and the completeness, exact copies over
+    these columns are dropped first, in the same shuffle, and only they and ``order`` stay.
+    ``frequent`` may give the :func:`frequent_keys` when they are already known. The result
+    is computed anew wherever it is used, so stage it if that is more than once.
+    """
+    if frequent is None:
+        frequent = frequent_keys(df, key, min(max_broadcast_rows, MOST_FREQUENT))
+    is_frequent = F.coalesce(F.col(key).isin(list(frequent)), F.lit(False))
+    rows = df.where(~is_frequent).repartition(key) if frequent else df.repartition(key)
+    if distinct_over:
+        copies = Window.partitionBy(key, *(c for c in distinct_over if c != key)).orderBy(order)
+        rows = rows.select(order, *distinct_over).withColumn("__copy", F.row_number().over(copies))
+        rows = rows.where("__copy = 1").drop("__copy")
+    of_key = Window.partitionBy(key)
+    least, greatest = F.min(identity).over(of_key), F.max(identity).over(of_key)
+    repeated = (F.count(F.lit(1)).over(of_key) > 1) & F.col(key).isNotNull()
+    joined = rows.withColumns({
+        "first_order": F.when(repeated, F.min(order).over(of_key)),
+        "same_person": F.when(repeated, F.coalesce(least == greatest, F.lit(False))),
+        "keep_order": F.when(repeated, F.min(F.struct(completeness, order)).over(of_key)[order]),
+    })
+    if frequent:
+        many = df.where(is_frequent)
+        if distinct_over:
+            many = drop_exact_duplicates(many, distinct_over, order)
+        facts = key_profile(many, key, identity, order, completeness, packable=False).drop("key_rows")
+        joined = joined.unionByName(many.join(F.broadcast(facts), key, "left"))
     action = (
         F.when(F.col("first_order").isNull(), F.lit(KEEP))
         .when(F.col("same_person"), F.when(F.col(order) == F.col("keep_order"), F.lit(KEEP)).otherwise(F.lit(DROP)))

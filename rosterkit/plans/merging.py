@@ -108,10 +108,10 @@ def trace_raw_rows(raw: DataFrame) -> DataFrame:
     decided = stage(decided, "decisions")
     own = decided.select(F.col("decided").alias(ORDER), "original_id", "fate", "kept_line_no", "final_id")
 
-    removed = run.imputed.join(run.staged.select(ORDER), ORDER, "left_anti").dropDuplicates([ORDER])
+    removed = run.imputed.join(run.classified.select(ORDER), ORDER, "left_anti").dropDuplicates([ORDER])
     # Staged, so that the cleaning expressions aren't repeated in the comparison.
     removed = stage(removed, "copies").select(ORDER, value_of(S.RECORD_COLUMNS))
-    copies = removed.join(run.staged.select(F.col(ORDER).alias("first_line"), value_of(S.RECORD_COLUMNS)), "value")
+    copies = removed.join(run.classified.select(F.col(ORDER).alias("first_line"), value_of(S.RECORD_COLUMNS)), "value")
     copies = copies.join(decided, F.col("first_line") == F.col("decided")).select(
         ORDER, "original_id", F.lit("copy").alias("fate"), "kept_line_no", "final_id"
     )
