@@ -7,9 +7,11 @@ compared."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterkit.session import stage
+
 
 def one_slip_apart(a: Column, b: Column) -> Column:
     """Whether two texts differ by exactly one slip."""
@@ -30,8 +32,17 @@ def _deletions(text: Column) -> Column:
 
 def similar_pairs(texts: DataFrame, within: str, text: str) -> DataFrame:
     """``within``, ``a`` and ``b``: the distinct texts of a group that are one slip apart,
-    each pair once. Null and empty texts have no pairs."""
-    keyed = texts.select(within, F.col(text).alias("a")).where(F.col("a") != "").distinct()
-    keyed = keyed.withColumn("key", F.explode(_deletions(F.col("a"))))
-    met = keyed.join(keyed.withColumnRenamed("a", "b"), [within, "key"]).where("a < b")
-    return met.select(within, "a", "b").distinct().where(one_slip_apart(F.col("a"), F.col("b")))
+    each pair once. Null and empty texts have no pairs.
+
+    Only hashes are shuffled for every text. Most meet no other and go there; the texts
+    themselves are fetched for those that meet."""
+    named = texts.select(within, F.col(text).alias("a")).where((F.col("a") != "") & F.col(within).isNotNull()).distinct()
+    named = named.withColumn("id", F.xxhash64(within, "a"))
+    cuts = named.select("id", F.explode(_deletions(F.col("a"))).alias("cut"), within)
+    keyed = cuts.select("id", F.xxhash64(within, "cut").alias("key"))
+    shared = keyed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+    shared = stage(shared.select("id", "key"), "shared-deletions")
+    met = shared.join(shared.select(F.col("id").alias("other"), "key"), "key").where("id < other").select("id", "other").distinct()
+    others = named.select(F.col(within).alias("__within"), F.col("a").alias("b"), F.col("id").alias("other"))
+    pairs = met.join(named, "id").join(others, "other").where((F.col(within) == F.col("__within")) & one_slip_apart(F.col("a"), F.col("b")))
+    return pairs.select(within, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

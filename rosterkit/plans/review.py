@@ -45,15 +45,20 @@ def people_with_several_ids(clean: DataFrame) -> DataFrame:
     named = clean.select(S.KEY, S.IDENTITY, "Hire_Date", comparable_name(F.col(S.IDENTITY)).alias("compared"))
     named = stage(named.where("Hire_Date is not null and compared != ''"), "names")
     # Equal names are one node, called by the smallest ID.
-    nodes = stage(named.groupBy("Hire_Date", "compared").agg(F.min(S.KEY).alias("node")), "name-nodes")
+    node = named.groupBy("Hire_Date", "compared").agg(F.min(S.KEY).alias("node"), F.count(F.lit(1)).alias("ids"))
+    nodes = stage(node, "name-nodes")
     pairs = similar_pairs(nodes, "Hire_Date", "compared")
     a, b = (nodes.select("Hire_Date", F.col("compared").alias(x), F.col("node").alias(f"node_{x}")) for x in "ab")
     edges = pairs.join(a, ["Hire_Date", "a"]).join(b, ["Hire_Date", "b"]).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    people = connected_components(edges).withColumnRenamed("component", "person")
-    held = named.join(nodes, ["Hire_Date", "compared"]).join(people, "node", "left")
-    held = held.withColumn("person_id", F.coalesce("person", "node"))
-    several = held.groupBy("person_id").agg(F.count(F.lit(1)).alias("id_count")).where("id_count > 1")
-    return held.join(several, "person_id").select(S.KEY, "person_id", S.IDENTITY, "Hire_Date", "id_count")
+    people = connected_components(edges).withColumnRenamed("component", "person_id")
+    # A name that is linked with no other is a person of several IDs only if it has them itself.
+    linked = nodes.join(people, "node")
+    alone = nodes.where("ids > 1").join(people, "node", "left_anti").withColumn("person_id", F.col("node"))
+    counts = linked.groupBy("person_id").agg(F.sum("ids").alias("id_count"))
+    names = linked.join(counts, "person_id").select("Hire_Date", "compared", "person_id", "id_count").union(
+        alone.select("Hire_Date", "compared", "person_id", F.col("ids").alias("id_count"))
+    )
+    return named.join(names, ["Hire_Date", "compared"]).select(S.KEY, "person_id", S.IDENTITY, "Hire_Date", "id_count")
 
 
 def _next_place(text: Column, character: Column, after: Column) -> Column:

@@ -92,3 +92,12 @@ def test_small_operators_give_the_rows_stated_here(spark):
     assert rows(duplicate_keys(df, "id", "pos")) == [("a", 2, 1)]
     count, mean, deviation = cohort_spread(df.where("team = 'x'"), "wait", "wait").first()
     assert (count, mean, round(deviation, 9)) == (2, 2.5, 2.121320344)
+
+
+def test_texts_are_compared_only_if_they_meet(spark):
+    from rosterkit.operators.similar import similar_pairs
+
+    texts = spark.createDataFrame([(1, "anna"), (1, "anan"), (1, "ann"), (2, "anna"), (1, "otto"), (1, None)], "day int, name string")
+    pairs = similar_pairs(texts, "day", "name")
+    assert "Generate" not in pairs._jdf.queryExecution().executedPlan().toString(), "deletions are made once, not for each use"
+    assert sorted(map(tuple, pairs.collect())) == [(1, "anan", "ann"), (1, "anan", "anna"), (1, "ann", "anna")]
