@@ -58,7 +58,7 @@ from rosterkit.operators.standardize import (
 )
 from rosterkit.session import remove_staged, stage
 from rosterkit.sources.csv_io import read_table, write_table
-from rosterkit.sources.raw_export import read_raw_csv, read_raw_export
+from rosterkit.sources.raw_export import number_source_order, read_raw_csv, read_raw_export
 
 ORDER = S.ORDER
 
@@ -258,7 +258,12 @@ def clean_csv_export(
 ) -> DataFrame:
     """Clean a headed CSV export of the 19 record columns; "first" follows
     the rows' position in the files. ``line_breaks``: see :func:`read_raw_csv`."""
-    return clean_to_path(spark, read_raw_csv(spark, csv_path, line_breaks=line_breaks), out_path, fmt)
+    # Text is parsed once; later passes read the staged copy.
+    rows = stage(read_raw_csv(spark, csv_path, ORDER, line_breaks), "csv-rows")
+    try:
+        return clean_to_path(spark, number_source_order(rows, ORDER), out_path, fmt)
+    finally:
+        remove_staged(rows)
 
 
 def checked_rows(run: CleaningRun) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,19 @@ def source_order(df: DataFrame, out: str) -> DataFrame:
     return df.withColumn(out, order)
 
 
+def number_source_order(df: DataFrame, order_col: str) -> DataFrame:
+    """The places of :func:`source_order` as numbers that sort the same and need no file
+    names. ``df`` is read twice, so it should be staged."""
+    place = F.col(order_col)
+    split = F.struct(place["file"].alias("file"), place["block"].alias("block"))
+    # One row per split of a file, so the global window is over a small table.
+    splits = df.select(split.alias("__split")).distinct()
+    splits = splits.withColumn("__rank", F.row_number().over(Window.orderBy("__split")).cast("bigint"))
+    row = place["row"].bitwiseAND(F.lit((1 << 33) - 1))  # the row's index in its partition
+    numbered = df.withColumn("__split", split).join(F.broadcast(splits), "__split")
+    return numbered.withColumn(order_col, F.shiftleft("__rank", 33) + row).select(*df.columns)
+
+
 def read_staff_clean(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned employee table with its declared schema."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)

@@ -69,3 +69,13 @@ def test_first_row_follows_file_order_across_files(spark, scratch):
         fh.write(HEADER + "\n" + second + "\n")
     cleaned = {r.Name: r.Employee_ID for r in cleaning.clean_csv_export(spark, folder, f"{scratch}/out").collect()}
     assert cleaned == {"Ada Lane": "EMP1001", "Zed Moor": "EMP1002"}
+
+
+def test_places_in_files_become_numbers_in_the_same_order(spark):
+    from rosterkit.sources.raw_export import number_source_order
+
+    places = [("b", 0, 7), ("a", 64, (3 << 33) + 1), ("a", 64, 3 << 33), ("a", 0, (5 << 33) + 2)]
+    df = spark.createDataFrame([(p,) for p in places], "place struct<file: string, block: long, row: long>")
+    numbered = number_source_order(df.withColumn("was", df["place"]), "place")
+    assert dict(numbered.dtypes)["place"] == "bigint"
+    assert [tuple(r.was) for r in numbered.orderBy("place").collect()] == sorted(places)
