@@ -23,6 +23,7 @@ from rosterkit.operators.identity import (
     check_unique,
     classify_rows,
     drop_exact_duplicates,
+    frequent_keys,
     key_suffix,
     raise_unless_unique,
     resolve_keys,
@@ -53,7 +54,7 @@ def known_rows(published: DataFrame, new: DataFrame, key: str, order: str, same:
 def merged_rows(published: DataFrame, new_export: DataFrame) -> DataFrame:
     """The published table with a new raw export merged in: the 19 record columns.
 
-    The rows to resolve are staged; the result reads that copy."""
+    The rows are staged with what becomes of each; the result reads that copy."""
     new = cleaning.CleaningRun(new_export).imputed
     new = stage(drop_exact_duplicates(new, S.RECORD_COLUMNS, ORDER), "new-rows")
     fresh = new.join(known_rows(published, new, S.KEY, ORDER, RECOGNISED_BY), ORDER, "left_anti")
@@ -62,12 +63,15 @@ def merged_rows(published: DataFrame, new_export: DataFrame) -> DataFrame:
     rows = published.select(F.lit(0).cast("bigint").alias(ORDER), *S.RECORD_COLUMNS).unionByName(
         fresh.withColumn(ORDER, F.col(ORDER) - first + 1)
     )
-    rows = stage(cleaning.with_null_count(rows), "merged-rows")
-    remove_staged(new)
-    largest = rows.agg(F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX))).first()[0]
-    classified = classify_rows(rows, S.KEY, S.IDENTITY, ORDER, "null_count")
+    keys = published.select(S.KEY).unionByName(new.select(S.KEY))
+    classified = classify_rows(
+        cleaning.with_null_count(rows), S.KEY, S.IDENTITY, ORDER, "null_count", frequent=frequent_keys(keys, S.KEY)
+    )
     # New IDs follow the lines of the export alone, whichever ID they had before.
-    classified = classified.withColumn("first_order", F.lit(0))
+    classified = classified.select(ORDER, *S.RECORD_COLUMNS, "action", F.lit(0).alias("first_order"))
+    classified = stage(classified, "merged-rows")
+    remove_staged(new)
+    largest = classified.agg(F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX))).first()[0]
     return resolve_keys(classified, S.KEY, ORDER, S.KEY_PREFIX, largest).select(*S.RECORD_COLUMNS)
 
 
