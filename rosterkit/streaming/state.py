@@ -21,12 +21,12 @@ run that no list needs any more are deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterkit import schema as S
-from rosterkit.operators.identity import DuplicateKeyError, classify_rows, key_suffix, resolve_keys
+from rosterkit.operators.identity import DuplicateKeyError, classify_rows, frequent_keys, key_suffix, resolve_keys
 from rosterkit.operators.joins import join_by_key
 from rosterkit.plans import cleaning
 from rosterkit.session import remove_path, remove_staged, stage
@@ -130,11 +130,16 @@ class CleaningState:
             rows = self.rows(batch).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
             again = join_by_key(rows, touched, S.KEY, "left_semi").select(S.ORDER, *S.RECORD_COLUMNS)
             others = join_by_key(self._resolved(held, buckets), touched, S.KEY, "left_anti").select(*columns)
-        again = stage(cleaning.deduplicate(cleaning.impute_departments(again, medians)), "cleaned-again")
-        self.cleaned_again = again.count()
-        resolved = classify_rows(again, S.KEY, S.IDENTITY, S.ORDER, "null_count").select(*columns)
+        frequent = frequent_keys(again.select(S.KEY), S.KEY)
+        again = cleaning.with_null_count(cleaning.impute_departments(again, medians))
+        resolved = classify_rows(
+            again, S.KEY, S.IDENTITY, S.ORDER, "null_count", distinct_over=[*S.RECORD_COLUMNS, "null_count"], frequent=frequent
+        )
+        counted = Observation("cleaned again")
+        resolved = resolved.select(*columns).observe(counted, F.count(F.lit(1)).alias("rows"))
         self._write(resolved.unionByName(others) if held else resolved, "resolved", batch)
-        remove_staged(medians, again, *([touched] if held else []))
+        self.cleaned_again = counted.get["rows"]
+        remove_staged(medians, *([touched] if held else []))
 
         held |= dict.fromkeys(buckets, batch)
         self.made |= {(b, batch): f"{self.path}/resolved/batch={batch}/bucket={b}" for b in buckets}
