@@ -10,14 +10,16 @@ Order of steps is part of the meaning:
 5. check that IDs are unique and present, then write.
 
 Plan shape at scale: one scan of the raw table for the median table (one row
-per department, broadcast), one of its IDs for those that hold a large share of
-all rows, and one full pass that shuffles rows once, by ID. There exact copies are
-dropped and repeated IDs decided on. Rows of the frequent IDs take another way
-(see :mod:`rosterkit.operators.identity`). The result is staged once as Parquet
-under the shared checkpoint folder. Only the re-keyed rows are sorted, to number
-their new IDs. The uniqueness check and the final write read the staged copy
-instead of recomputing the pipeline. An input that arrives in fewer partitions
-than cores is spread first.
+per department, broadcast) and one full pass that shuffles rows once, by their
+value, to drop exact copies (combined map-side, so even a huge group of copies
+costs one row per partition). That result is staged once as Parquet under the
+shared checkpoint folder. Per-ID facts are aggregated (a hash aggregate) from a
+column-pruned read of it and joined back: broadcast when the table of repeated
+IDs is small enough, so rows are not shuffled by ID, otherwise split so that
+IDs holding many rows are broadcast and only the rest are shuffled. Only the
+re-keyed rows are sorted, to number their new IDs. The uniqueness check and the
+final write read the staged copy instead of recomputing the pipeline. An input
+that arrives in fewer partitions than cores is spread first.
 """
 
 from __future__ import annotations
@@ -37,9 +39,11 @@ from rosterkit.operators.identity import (
     classify_rows,
     drop_exact_duplicates,
     duplicate_keys,
-    frequent_keys,
     keep_most_complete,
+    key_suffix,
     max_key_suffix,
+    order_fits_packing,
+    packing_bounds,
     raise_unless_unique,
     resolve_keys,
 )
@@ -120,9 +124,9 @@ class CleaningRun:
     """The stages of one cleaning run over a raw export.
 
     Stages are DataFrames built on first use. The median table is computed
-    once and broadcast behind a size check. The rows without copies and what
-    becomes of each (``classified``), which several later steps read, are staged
-    once as Parquet under the shared checkpoint folder; the largest ID number,
+    once and broadcast behind a size check. The de-duplicated rows, which
+    several later steps read, are staged once as Parquet under the shared
+    checkpoint folder (``staged``); the per-ID facts, the largest ID number,
     the re-keying and the uniqueness check then read that copy, column-pruned,
     instead of re-running the scan, the imputation and the shuffle.
     """
@@ -134,9 +138,11 @@ class CleaningRun:
         self._standardized = None
         self._imputed = None
         self._deduplicated = None
+        self._staged = None
         self._classified = None
         self._max_suffix = None
         self._max_suffix_known = False
+        self._stats = None
 
     @property
     def standardized(self) -> DataFrame:
@@ -157,28 +163,43 @@ class CleaningRun:
             self._deduplicated = deduplicate(self.imputed)
         return self._deduplicated
 
+    @property
+    def staged(self) -> DataFrame:
+        """The de-duplicated rows, written once and read back."""
+        if self._staged is None:
+            self._staged = stage(self.deduplicated, "deduplicated")
+        return self._staged
+
     @property
     def classified(self) -> DataFrame:
-        """The rows left without exact copies, each with its ``action``; re-keyed rows with
-        the ``first_order`` of their key, dropped ones with the ``keep_order`` of the row
-        that stands for them. Written once and read back."""
+        """Kept rows with ``first_order`` of their key and their ``action``."""
         if self._classified is None:
-            rows = classify_rows(
-                with_null_count(self.imputed), S.KEY, S.IDENTITY, ORDER, "null_count",
-                distinct_over=[*S.RECORD_COLUMNS, "null_count"],
-                frequent=frequent_keys(self.standardized.select(S.KEY), S.KEY),
+            stats = self._staged_stats()
+            packable = order_fits_packing(
+                dict(self.staged.dtypes)[ORDER], stats["__low"], stats["__high"], stats["__worst"]
             )
-            first = F.when(F.col("action") == REKEY, F.col("first_order")).alias("first_order")
-            kept = F.when(F.col("action") == DROP, F.col("keep_order")).alias("keep_order")
-            self._classified = stage(rows.select(ORDER, *S.RECORD_COLUMNS, "action", first, kept), "classified")
+            self._classified = classify_rows(self.staged, S.KEY, S.IDENTITY, ORDER, "null_count", packable=packable)
         return self._classified
 
+    def _staged_stats(self):
+        """One pass over the staged rows: the largest ID number and the bounds
+        that decide how the per-ID profile aggregates."""
+        if self._stats is None:
+            self._stats = self.staged.agg(
+                F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX)).cast("bigint").alias("max_suffix"),
+                *packing_bounds(ORDER, "null_count"),
+            ).first()
+        return self._stats
+
     def max_suffix(self) -> int | None:
         """Largest number after ``EMP`` among the stripped IDs of all raw rows
         (copies share their IDs, so the de-duplicated rows hold the same set)."""
         if not self._max_suffix_known:
-            rows = self.standardized if self._classified is None else self._classified
-            self._max_suffix = max_key_suffix(rows.select(S.KEY), S.KEY, S.KEY_PREFIX).first()["max_suffix"]
+            if self._staged is not None:
+                self._max_suffix = self._staged_stats()["max_suffix"]
+            else:
+                row = max_key_suffix(self.standardized.select(S.KEY), S.KEY, S.KEY_PREFIX).first()
+                self._max_suffix = row["max_suffix"]
             self._max_suffix_known = True
         return self._max_suffix
 
@@ -222,9 +243,11 @@ class CleaningRun:
 
     def remove_staged(self) -> None:
         """Delete the staged copies this run wrote."""
-        if self._classified is not None:
-            remove_staged(self._classified)
+        if self._staged is not None:
+            remove_staged(self._staged)
+        self._staged = None
         self._classified = None
+        self._stats = None
 
 
 def clean_to_path(
