@@ -43,6 +43,14 @@ def value_of(cols: list[str]) -> Column:
     return F.struct(*cols).alias("value")
 
 
+def fingerprint(cols: list[str]) -> list[Column]:
+    """Two independent 64-bit hashes of several columns, ``hash_1`` and ``hash_2``: rows
+    have both in common if they are equal, null equal to null."""
+    # A null leaves a hash as it is, so the places of nulls are hashed as well.
+    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in cols))
+    return [F.xxhash64(F.lit(i), nulls, *cols).alias(f"hash_{i}") for i in (1, 2)]
+
+
 def known_rows(published: DataFrame, new: DataFrame, key: str, order: str, same: list[str]) -> DataFrame:
     """``order`` of the rows of ``new`` whose key is published and whose ``same`` columns
     equal those of any published row, null equal to null."""
@@ -92,7 +100,8 @@ def trace_raw_rows(raw: DataFrame) -> DataFrame:
     ``reentry`` of a person whose more complete row was chosen. A copy has whatever
     stands for the line it copies. Lines delivered twice are one line.
 
-    Only copies are compared by value, with the lines they copy.
+    Copies find the line they copy by a hash of the values, so that no whole rows are
+    shuffled for it.
     """
     run = cleaning.CleaningRun(raw)
     cleaning.checked_rows(run)
@@ -104,15 +113,14 @@ def trace_raw_rows(raw: DataFrame) -> DataFrame:
         F.when(dropped, F.col("keep_order")).otherwise(F.col(ORDER)).alias("kept_line_no"),
         F.coalesce("new_id", S.KEY).alias("final_id"),
         F.col(S.KEY).alias("original_id"),
+        *fingerprint(S.RECORD_COLUMNS),
     )
     decided = stage(decided, "decisions")
     own = decided.select(F.col("decided").alias(ORDER), "original_id", "fate", "kept_line_no", "final_id")
 
-    removed = run.imputed.join(run.staged.select(ORDER), ORDER, "left_anti").dropDuplicates([ORDER])
-    # Staged, so that the cleaning expressions aren't repeated in the comparison.
-    removed = stage(removed, "copies").select(ORDER, value_of(S.RECORD_COLUMNS))
-    copies = removed.join(run.staged.select(F.col(ORDER).alias("first_line"), value_of(S.RECORD_COLUMNS)), "value")
-    copies = copies.join(decided, F.col("first_line") == F.col("decided")).select(
+    lines = run.imputed.select(ORDER, *fingerprint(S.RECORD_COLUMNS))
+    removed = lines.join(decided.select(F.col("decided").alias(ORDER)), ORDER, "left_anti").dropDuplicates([ORDER])
+    copies = removed.join(decided, ["hash_1", "hash_2"]).select(
         ORDER, "original_id", F.lit("copy").alias("fate"), "kept_line_no", "final_id"
     )
     return own.unionByName(copies)

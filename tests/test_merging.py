@@ -79,6 +79,23 @@ def test_every_line_leads_to_a_cleaned_record(spark):
     assert merging.trace_raw_rows(mark_raw_missing(raw_rows(spark, rows[:1]).limit(0))).count() == 0
 
 
+def test_equal_rows_have_a_fingerprint_in_common(spark):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "a", 0.0), ("a", None, None)]
+    table = spark.createDataFrame(rows, "x string, y string, v double")
+    found = [tuple(r) for r in table.select(*merging.fingerprint(["x", "y", "v"])).collect()]
+    assert found[0] == found[1]
+    assert len({h for pair in found for h in pair}) == 8
+
+
+def test_tracing_shuffles_no_whole_rows_to_find_copied_lines(spark):
+    rows = [{"line_no": i, "Employee_ID": f"EMP{i // 2}"} for i in range(8)]
+    traced = merging.trace_raw_rows(mark_raw_missing(raw_rows(spark, rows)))
+    plan = traced._jdf.queryExecution().optimizedPlan().toString()
+    read = [line for line in plan.splitlines() if "Relation" in line]
+    assert traced.count() == 8
+    assert len(read) >= 3 and sum("Job_Title" in line for line in read) <= 1
+
+
 def test_a_write_that_fails_midway_leaves_the_old_table(spark, scratch):
     path = f"{scratch}/table"
     write_table(spark.range(3), path)
