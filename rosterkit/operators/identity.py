@@ -156,8 +156,7 @@ def classify_rows(
     """Attach to each row its ``action`` (keep, drop or rekey), the first ``order`` of
     its key (``first_order``) and that of the key's most complete row (``keep_order``)."""
     profile = key_profile(df, key, identity, order, completeness, packable)
-    counts = profile.select(key, F.col("key_rows").alias("__n"))
-    joined = join_by_key(df, profile.drop("key_rows"), key, "left", max_broadcast_rows, counts)
+    joined = join_by_key(df, profile, key, "left", max_broadcast_rows, "key_rows")
     action = (
         F.when(F.col("first_order").isNull(), F.lit(KEEP))
         .when(F.col("same_person"), F.when(F.col(order) == F.col("keep_order"), F.lit(KEEP)).otherwise(F.lit(DROP)))

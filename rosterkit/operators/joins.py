@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.session import remove_staged, stage
+
 # Largest side, in rows, that is shipped to every executor. Small aggregate
 # tables (one row per department, per partition, ...) stay far below it.
 MAX_BROADCAST_ROWS = 200_000
@@ -19,8 +21,8 @@ _scopes = threading.local()
 
 @contextmanager
 def cache_scope() -> Iterator[None]:
-    """Release, when the block ends, the tables cached inside it for
-    size-checked broadcasts. Use it around work whose results are written
+    """Release, when the block ends, the tables cached or staged inside it for
+    size-checked joins. Use it around work whose results are written
     out, such as one run of a job inside a long-lived stream."""
     stack = getattr(_scopes, "stack", None)
     if stack is None:
@@ -32,15 +34,21 @@ def cache_scope() -> Iterator[None]:
     finally:
         stack.pop()
         for df in held:
-            df.unpersist()
+            if hasattr(df, "_staged_path"):
+                remove_staged(df)
+            else:
+                df.unpersist()
 
 
-def _cached(df: DataFrame) -> DataFrame:
-    cached = df.cache()
+def _held(df: DataFrame) -> DataFrame:
     stack = getattr(_scopes, "stack", None)
     if stack:
-        stack[-1].append(cached)
-    return cached
+        stack[-1].append(df)
+    return df
+
+
+def _cached(df: DataFrame) -> DataFrame:
+    return _held(df.cache())
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -63,7 +71,8 @@ def join_by_key(
     key: str,
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    key_counts: DataFrame | None = None,
+    key_counts: str | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
 ) -> DataFrame:
     """Join ``rows`` with ``facts`` (at most one row per key) without letting a
     hot key land whole in one task.
@@ -71,22 +80,33 @@ def join_by_key(
     Small ``facts`` are broadcast. Otherwise the keys holding more than
     ``total / max_broadcast_rows`` rows, of which there can be at most
     ``max_broadcast_rows``, are joined by broadcast and the remaining keys by a
-    shuffle join that no longer has a hot key. ``key_counts`` (columns ``key``
-    and ``__n``) may give the rows per key when they are already known;
-    otherwise they are counted from ``rows``, combining map-side.
+    shuffle join that no longer has a hot key. Large ``facts`` are staged, so they
+    are computed once for all of this. ``key_counts`` may name a column of
+    ``facts``, not part of the result, that holds the rows per key; otherwise they
+    are counted from ``rows``, combining map-side.
+
+    ``then`` is applied to each part before the parts are put together. Rows of a
+    key are all in one part, and grouping them by the key and more columns needs no
+    shuffle after the shuffle join.
     """
     cached = _cached(facts)
+    known = [key_counts] if key_counts else []
     if cached.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(cached), key, how)
-    counts = key_counts if key_counts is not None else rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        return then(rows.join(F.broadcast(cached.drop(*known)), key, how))
+    # Facts over the limit can be as many as the rows: they don't stay cached.
+    facts = _held(stage(cached, "key-facts"))
+    cached.unpersist()
+    if key_counts:
+        counts = facts.select(key, F.col(key_counts).alias("__n"))
+    else:
+        counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     counts = counts.where(F.col(key).isNotNull())
+    facts = facts.drop(*known)
     total = counts.agg(F.sum("__n")).first()[0] or 0
     threshold = max(1, -(-total // max_broadcast_rows))
     hot_keys = F.broadcast(_cached(counts.where(F.col("__n") > threshold).select(key)))
-    # Facts over the limit can be as many as the rows: they don't stay cached.
-    cached.unpersist()
     hot_facts = F.broadcast(facts.join(hot_keys, key, "left_semi"))
     cold_facts = facts.join(hot_keys, key, "left_anti")
     hot = rows.join(hot_keys, key, "left_semi").join(hot_facts, key, how)
     cold = rows.join(hot_keys, key, "left_anti").join(cold_facts, key, how)
-    return hot.unionByName(cold)
+    return then(hot).unionByName(then(cold))

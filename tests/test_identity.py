@@ -174,3 +174,22 @@ def test_cache_scope_releases_broadcast_tables(spark):
         small = broadcast_if_small(spark.range(5))
         assert small.storageLevel.useMemory
     assert not small.storageLevel.useMemory
+
+
+def test_large_facts_are_computed_once(spark):
+    from pyspark.sql import functions as F
+
+    from rosterkit.operators.joins import join_by_key
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    facts = spark.range(50).select(F.col("id").alias("k"), counted("id").alias("f"))
+    rows = spark.range(200).select("id", (F.col("id") % 60).alias("k"))
+    joined = join_by_key(rows, facts, "k", "left", max_broadcast_rows=5)
+    assert joined.where("f = k").count() == 170
+    assert computed.value == 50
