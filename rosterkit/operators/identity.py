@@ -152,11 +152,23 @@ def classify_rows(
     completeness: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     packable: bool | None = None,
+    copies_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Attach to each row its ``action`` (keep, drop or rekey), the first ``order`` of
-    its key (``first_order``) and that of the key's most complete row (``keep_order``)."""
+    its key (``first_order``) and that of the key's most complete row (``keep_order``).
+
+    With ``copies_by``, ``df`` may hold copies: rows equal in these columns, which
+    include the key. Only the earliest of them is returned. Copies change none of the
+    facts of a key, so they are dropped in the shuffle that brings rows and facts
+    together."""
     profile = key_profile(df, key, identity, order, completeness, packable)
-    joined = join_by_key(df, profile, key, "left", max_broadcast_rows, "key_rows")
+
+    def without_copies(joined: DataFrame) -> DataFrame:
+        if copies_by is None:
+            return joined
+        return drop_exact_duplicates(joined, [*copies_by, "first_order", "same_person", "keep_order"], order)
+
+    joined = join_by_key(df, profile, key, "left", max_broadcast_rows, "key_rows", without_copies)
     action = (
         F.when(F.col("first_order").isNull(), F.lit(KEEP))
         .when(F.col("same_person"), F.when(F.col(order) == F.col("keep_order"), F.lit(KEEP)).otherwise(F.lit(DROP)))

@@ -10,16 +10,17 @@ Order of steps is part of the meaning:
 5. check that IDs are unique and present, then write.
 
 Plan shape at scale: one scan of the raw table for the median table (one row
-per department, broadcast) and one full pass that shuffles rows once, by their
-value, to drop exact copies (combined map-side, so even a huge group of copies
-costs one row per partition). That result is staged once as Parquet under the
-shared checkpoint folder. Per-ID facts are aggregated (a hash aggregate) from a
-column-pruned read of it and joined back: broadcast when the table of repeated
-IDs is small enough, so rows are not shuffled by ID, otherwise split so that
-IDs holding many rows are broadcast and only the rest are shuffled. Only the
-re-keyed rows are sorted, to number their new IDs. The uniqueness check and the
-final write read the staged copy instead of recomputing the pipeline. An input
-that arrives in fewer partitions than cores is spread first.
+per department, broadcast), one for the facts of each repeated ID (a hash
+aggregate of a few columns) and one full pass that shuffles whole rows once.
+That shuffle both joins the facts and drops exact copies. If the table of
+repeated IDs is small enough it is broadcast and rows are shuffled by their
+value; otherwise they are shuffled by ID, except for IDs holding many rows, whose
+facts are broadcast. Shuffles by value combine map-side, so even a huge group of
+copies costs one row per partition. The result is staged once as Parquet under
+the shared checkpoint folder. Only the re-keyed rows are sorted, to number their
+new IDs. The uniqueness check and the final write read the staged copy instead of
+recomputing the pipeline. An input that arrives in fewer partitions than cores is
+spread first.
 """
 
 from __future__ import annotations
@@ -40,10 +41,8 @@ from rosterkit.operators.identity import (
     drop_exact_duplicates,
     duplicate_keys,
     keep_most_complete,
-    key_suffix,
     max_key_suffix,
     order_fits_packing,
-    packing_bounds,
     raise_unless_unique,
     resolve_keys,
 )
@@ -120,29 +119,36 @@ def deduplicate(imputed: DataFrame) -> DataFrame:
     return with_null_count(drop_exact_duplicates(imputed, S.RECORD_COLUMNS, ORDER))
 
 
+def classify(imputed: DataFrame, packable: bool | None = None) -> DataFrame:
+    """The rows of :func:`deduplicate` with the decision on each, see
+    :func:`~rosterkit.operators.identity.classify_rows`."""
+    rows, copies_by = with_null_count(imputed), [*S.RECORD_COLUMNS, "null_count"]
+    return classify_rows(rows, S.KEY, S.IDENTITY, ORDER, "null_count", packable=packable, copies_by=copies_by)
+
+
 class CleaningRun:
     """The stages of one cleaning run over a raw export.
 
     Stages are DataFrames built on first use. The median table is computed
-    once and broadcast behind a size check. The de-duplicated rows, which
-    several later steps read, are staged once as Parquet under the shared
-    checkpoint folder (``staged``); the per-ID facts, the largest ID number,
+    once and broadcast behind a size check. The de-duplicated rows with the
+    decision on each, which several later steps read, are staged once as Parquet
+    under the shared checkpoint folder (``classified``); the largest ID number,
     the re-keying and the uniqueness check then read that copy, column-pruned,
     instead of re-running the scan, the imputation and the shuffle.
     """
 
     def __init__(self, raw: DataFrame, medians: DataFrame | None = None):
+        self._arrived = raw
         self.raw = spread_narrow_input(raw, ORDER)
         self.medians = medians
         self.spark = raw.sparkSession
         self._standardized = None
         self._imputed = None
         self._deduplicated = None
-        self._staged = None
+        self._spread = None
         self._classified = None
         self._max_suffix = None
         self._max_suffix_known = False
-        self._stats = None
 
     @property
     def standardized(self) -> DataFrame:
@@ -163,43 +169,25 @@ class CleaningRun:
             self._deduplicated = deduplicate(self.imputed)
         return self._deduplicated
 
-    @property
-    def staged(self) -> DataFrame:
-        """The de-duplicated rows, written once and read back."""
-        if self._staged is None:
-            self._staged = stage(self.deduplicated, "deduplicated")
-        return self._staged
-
     @property
     def classified(self) -> DataFrame:
-        """Kept rows with ``first_order`` of their key and their ``action``."""
+        """De-duplicated rows with ``first_order`` of their key and their
+        ``action``, written once and read back."""
         if self._classified is None:
-            stats = self._staged_stats()
-            packable = order_fits_packing(
-                dict(self.staged.dtypes)[ORDER], stats["__low"], stats["__high"], stats["__worst"]
-            )
-            self._classified = classify_rows(self.staged, S.KEY, S.IDENTITY, ORDER, "null_count", packable=packable)
+            if self.raw is not self._arrived and self._standardized is None:
+                # Several passes follow; each would spread the rows again.
+                self.raw = self._spread = stage(self.raw, "spread")
+            low, high = self._arrived.agg(F.min(ORDER), F.max(ORDER)).first()
+            packable = order_fits_packing(dict(self.raw.dtypes)[ORDER], low, high, len(S.RECORD_COLUMNS))
+            self._classified = stage(classify(self.imputed, packable), "classified")
         return self._classified
 
-    def _staged_stats(self):
-        """One pass over the staged rows: the largest ID number and the bounds
-        that decide how the per-ID profile aggregates."""
-        if self._stats is None:
-            self._stats = self.staged.agg(
-                F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX)).cast("bigint").alias("max_suffix"),
-                *packing_bounds(ORDER, "null_count"),
-            ).first()
-        return self._stats
-
     def max_suffix(self) -> int | None:
         """Largest number after ``EMP`` among the stripped IDs of all raw rows
         (copies share their IDs, so the de-duplicated rows hold the same set)."""
         if not self._max_suffix_known:
-            if self._staged is not None:
-                self._max_suffix = self._staged_stats()["max_suffix"]
-            else:
-                row = max_key_suffix(self.standardized.select(S.KEY), S.KEY, S.KEY_PREFIX).first()
-                self._max_suffix = row["max_suffix"]
+            rows = self.standardized if self._classified is None else self._classified
+            self._max_suffix = max_key_suffix(rows.select(S.KEY), S.KEY, S.KEY_PREFIX).first()["max_suffix"]
             self._max_suffix_known = True
         return self._max_suffix
 
@@ -242,12 +230,8 @@ class CleaningRun:
         )
 
     def remove_staged(self) -> None:
-        """Delete the staged copies this run wrote."""
-        if self._staged is not None:
-            remove_staged(self._staged)
-        self._staged = None
-        self._classified = None
-        self._stats = None
+        """Delete the staged copies this run wrote, which ends the run."""
+        remove_staged(*(table for table in (self._spread, self._classified) if table is not None))
 
 
 def clean_to_path(

@@ -193,3 +193,23 @@ def test_large_facts_are_computed_once(spark):
     joined = join_by_key(rows, facts, "k", "left", max_broadcast_rows=5)
     assert joined.where("f = k").count() == 170
     assert computed.value == 50
+
+
+def test_rows_are_shuffled_once_to_drop_copies_and_decide(spark):
+    rows = [(i, "EMP1000", f"N{i % 20}", float(i % 20), 0) for i in range(40)]  # each row has a copy
+    rows += [(100 + i, f"EMP{i // 3}", "A" if i % 4 else None, float(i % 2), i % 2) for i in range(60)]
+    df, cols = spark.createDataFrame(rows, ROWS), ["id", "name", "v", "nulls"]
+    shown = lambda decided: sorted(map(tuple, decided.select("pos", *cols, "action").collect()), key=str)
+    want = shown(classify_rows(drop_exact_duplicates(df, cols, "pos"), "id", "name", "pos", "nulls"))
+    assert shown(classify_rows(df, "id", "name", "pos", "nulls", copies_by=cols)) == want
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = classify_rows(df, "id", "name", "pos", "nulls", max_broadcast_rows=5, copies_by=cols)
+        plan = split._jdf.queryExecution().executedPlan().toString()
+        assert shown(split) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The rows of frequent IDs by their value, the others by ID, and the facts of those.
+    assert plan.count("Exchange hashpartitioning") == 3
