@@ -51,7 +51,9 @@ def start_clean_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cache_scope():
-            state.add(cleaning.standardize_raw(mark_raw_missing(spread_narrow_input(batch, S.ORDER))), batch_id)
+            rows = spread_narrow_input(batch, S.ORDER)
+            # A batch that needs no spreading is large enough to be written as it lies.
+            state.add(cleaning.standardize_raw(mark_raw_missing(rows)), batch_id, deal=rows is not batch)
             cleaned = state.cleaned(batch_id)
             raise_unless_unique(check_unique(cleaned, S.KEY).first(), S.KEY)
             write_table(cleaned, out_path)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterkit import schema as S
-from rosterkit.operators.identity import DuplicateKeyError, classify_rows, key_suffix, resolve_keys
+from rosterkit.operators.identity import DuplicateKeyError, key_suffix, resolve_keys
 from rosterkit.operators.joins import join_by_key
 from rosterkit.plans import cleaning
 from rosterkit.session import remove_path, remove_staged, stage
@@ -58,9 +58,11 @@ class CleaningState:
         self.made: dict[tuple[int, int], str] = {}
         self.cleaned_again = 0
 
-    def _write(self, table: DataFrame, name: str, batch: int) -> None:
+    def _write(self, table: DataFrame, name: str, batch: int, deal: bool = True) -> None:
         bucket = F.pmod(F.xxhash64(S.KEY), F.lit(self.buckets)).cast("int")
-        dealt = table.withColumn("bucket", bucket).repartition("bucket", F.pmod(F.xxhash64(*table.columns[:2]), F.lit(PARTS)))
+        dealt = table.withColumn("bucket", bucket)
+        if deal:
+            dealt = dealt.repartition("bucket", F.pmod(F.xxhash64(*table.columns[:2]), F.lit(PARTS)))
         dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{name}/batch={batch}")
 
     def _read(self, name: str, batch: int) -> DataFrame:
@@ -99,15 +101,18 @@ class CleaningState:
         any_filled = F.greatest(*(F.col(g) & F.col(f"new_{i}") for i, g in enumerate(_GAPS)))
         return self._read("gaps", batch - 1).join(F.broadcast(changed), S.IMPUTE_BY).where(any_filled).select(S.KEY)
 
-    def add(self, standardized: DataFrame, batch: int) -> None:
-        """Take in a batch of standardized rows and clean again what it touches."""
+    def add(self, standardized: DataFrame, batch: int, deal: bool = True) -> None:
+        """Take in a batch of standardized rows and clean again what it touches.
+
+        Without ``deal``, each partition of the batch writes files of its own to every
+        bucket. That saves a shuffle of all rows if the partitions are large."""
         held, largest = self._held(batch)
         # The batch before is complete now, so what it replaced is needed no more.
         for (bucket, written), folder in list(self.made.items()):
             if held.get(bucket, written) > written:
                 remove_path(self.spark, folder)
                 del self.made[bucket, written]
-        self._write(standardized, "rows", batch)
+        self._write(standardized, "rows", batch, deal)
         landed = self.rows(batch).where(F.col("batch") == batch).drop("batch", "bucket")
         found = landed.agg(F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX)), F.count_if(F.col(S.KEY).isNull())).first()
         if found[1]:
@@ -129,12 +134,18 @@ class CleaningState:
         if held:
             rows = self.rows(batch).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
             again = join_by_key(rows, touched, S.KEY, "left_semi").select(S.ORDER, *S.RECORD_COLUMNS)
+            again = stage(again, "touched-rows")
             others = join_by_key(self._resolved(held, buckets), touched, S.KEY, "left_anti").select(*columns)
-        again = stage(cleaning.deduplicate(cleaning.impute_departments(again, medians)), "cleaned-again")
-        self.cleaned_again = again.count()
-        resolved = classify_rows(again, S.KEY, S.IDENTITY, S.ORDER, "null_count").select(*columns)
-        self._write(resolved.unionByName(others) if held else resolved, "resolved", batch)
-        remove_staged(medians, again, *([touched] if held else []))
+        resolved = cleaning.classify(cleaning.impute_departments(again, medians)).select(*columns)
+        if held:
+            resolved = stage(resolved, "cleaned-again")
+            self._write(resolved.unionByName(others), "resolved", batch)
+            self.cleaned_again = resolved.count()
+            remove_staged(touched, again, resolved)
+        else:
+            self._write(resolved, "resolved", batch)
+            self.cleaned_again = self._read("resolved", batch).where(F.col("batch") == batch).count()
+        remove_staged(medians)
 
         held |= dict.fromkeys(buckets, batch)
         self.made |= {(b, batch): f"{self.path}/resolved/batch={batch}/bucket={b}" for b in buckets}

@@ -91,6 +91,16 @@ def test_the_table_equals_the_batch_job_after_each_batch(spark, scratch):
     assert sorted(map(tuple, state.cleaned(2).collect()), key=str) == before
 
 
+def test_a_batch_written_as_it_lies_gives_the_same_table(spark, scratch):
+    tables = []
+    for deal in (True, False):
+        state = CleaningState(spark, f"{scratch}/{deal}", buckets=4)
+        for number, batch in enumerate((OVERRIDES[:5], OVERRIDES[5:])):
+            state.add(_standardized(spark, batch), number, deal=deal)
+        tables.append(sorted(map(tuple, state.cleaned(1).collect()), key=str))
+    assert tables[0] == tables[1]
+
+
 def test_only_touched_employees_are_cleaned_again(spark, scratch):
     state = CleaningState(spark, f"{scratch}/state")
     hours = [30.0, 40.0, 40.0, 40.0, 50.0]
