merge_new_export: standardize each export once, decide only on shared IDs

Symptom: a merge read 39.5 million rows for 1.7 million raw ones. The raw export was scanned and standardized again for each pass, and whole published rows were shuffled to recognise known ones.
Evidence: over 1.7 million raw rows, two passes that standardized text and the join on whole published rows took most of the CPU time; that join read its shuffle twice.
Fix: the standardized rows are staged once, for every cleaning job. A merge compares hashes of values, and decides only on new rows and on published rows that share an ID with them; the other published rows are written as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3282 -> 1959 s, shuffle 6.04 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 7.42 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 588 -> 588 MB; at 6 GB of input CPU 14624 -> 7257 s, shuffle 36.45 -> 25.91 GB, spill 0.00 -> 0.00 GB, read 66.88 -> 48.02 GB, longest task 70 -> 62 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2728 -> 1894 s, shuffle 6.04 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 7.42 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 588 -> 588 MB.

@@ -9,18 +9,18 @@ Order of steps is part of the meaning:
    new IDs for the later rows of an ID shared by different people;
 5. check that IDs are unique and present, then write.
 
-Plan shape at scale: one scan of the raw table for the median table (one row
-per department, broadcast), one for the facts of each repeated ID (a hash
-aggregate of a few columns) and one full pass that shuffles whole rows once.
+Plan shape at scale: one scan of the raw table, which stages the standardized rows
+as Parquet under the shared checkpoint folder. That copy is read for the median table
+(one row per department, broadcast), for the facts of each repeated ID (a hash
+aggregate of a few columns) and for one full pass that shuffles whole rows once.
 That shuffle both joins the facts and drops exact copies. If the table of
 repeated IDs is small enough it is broadcast and rows are shuffled by their
 value; otherwise they are shuffled by ID, except for IDs holding many rows, whose
 facts are broadcast. Shuffles by value combine map-side, so even a huge group of
-copies costs one row per partition. The result is staged once as Parquet under
-the shared checkpoint folder. Only the re-keyed rows are sorted, to number their
-new IDs. The uniqueness check and the final write read the staged copy instead of
-recomputing the pipeline. An input that arrives in fewer partitions than cores is
-spread first.
+copies costs one row per partition. The result is staged as well. Only the re-keyed
+rows are sorted, to number their new IDs. The uniqueness check and the final write
+read the staged copy instead of recomputing the pipeline. An input that arrives in
+fewer partitions than cores is spread first.
 """
 
 from __future__ import annotations
@@ -130,22 +130,22 @@ class CleaningRun:
     """The stages of one cleaning run over a raw export.
 
     Stages are DataFrames built on first use. The median table is computed
-    once and broadcast behind a size check. The de-duplicated rows with the
-    decision on each, which several later steps read, are staged once as Parquet
-    under the shared checkpoint folder (``classified``); the largest ID number,
-    the re-keying and the uniqueness check then read that copy, column-pruned,
-    instead of re-running the scan, the imputation and the shuffle.
+    once and broadcast behind a size check. Two tables that several later steps
+    read are staged once as Parquet under the shared checkpoint folder: the
+    standardized rows (:meth:`stage_standardized`) and the de-duplicated rows with
+    the decision on each (``classified``). The largest ID number, the re-keying and
+    the uniqueness check then read the latter, column-pruned, instead of re-running
+    the scan, the imputation and the shuffle.
     """
 
     def __init__(self, raw: DataFrame, medians: DataFrame | None = None):
-        self._arrived = raw
         self.raw = spread_narrow_input(raw, ORDER)
         self.medians = medians
         self.spark = raw.sparkSession
         self._standardized = None
         self._imputed = None
         self._deduplicated = None
-        self._spread = None
+        self._staged: list[DataFrame] = []
         self._classified = None
         self._max_suffix = None
         self._max_suffix_known = False
@@ -156,6 +156,12 @@ class CleaningRun:
             self._standardized = standardize_raw(self.raw)
         return self._standardized
 
+    def stage_standardized(self) -> None:
+        """Write the standardized rows once. Passes that begin after this read that
+        copy instead of scanning and standardizing the raw export again."""
+        self._standardized, self._imputed = stage(self.standardized, "standardized"), None
+        self._staged.append(self._standardized)
+
     @property
     def imputed(self) -> DataFrame:
         if self._imputed is None:
@@ -174,12 +180,11 @@ class CleaningRun:
         """De-duplicated rows with ``first_order`` of their key and their
         ``action``, written once and read back."""
         if self._classified is None:
-            if self.raw is not self._arrived and self._standardized is None:
-                # Several passes follow; each would spread the rows again.
-                self.raw = self._spread = stage(self.raw, "spread")
-            low, high = self._arrived.agg(F.min(ORDER), F.max(ORDER)).first()
-            packable = order_fits_packing(dict(self.raw.dtypes)[ORDER], low, high, len(S.RECORD_COLUMNS))
+            self.stage_standardized()
+            low, high = self.standardized.agg(F.min(ORDER), F.max(ORDER)).first()
+            packable = order_fits_packing(dict(self.standardized.dtypes)[ORDER], low, high, len(S.RECORD_COLUMNS))
             self._classified = stage(classify(self.imputed, packable), "classified")
+            self._staged.append(self._classified)
         return self._classified
 
     def max_suffix(self) -> int | None:
@@ -231,7 +236,7 @@ class CleaningRun:
 
     def remove_staged(self) -> None:
         """Delete the staged copies this run wrote, which ends the run."""
-        remove_staged(*(table for table in (self._spread, self._classified) if table is not None))
+        remove_staged(*self._staged)
 
 
 def clean_to_path(

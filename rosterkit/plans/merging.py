@@ -6,8 +6,10 @@ the published table already holds are dropped; and IDs are resolved over both ta
 together with every published row counting as the earlier one. A published row gives
 way only to a more complete one of the same person.
 
-Only the new export is compared and shuffled by value. The published table is read for
-its IDs, for the columns that recognise known rows, and once more to be written.
+Only the new export is shuffled by value. Known rows are recognised by a hash of their
+values, so that no whole rows of the published table are shuffled for it. A decision is
+needed only on new rows and on published rows that share their ID with a new one; all
+other published rows are written as they are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from rosterkit.operators.identity import (
     classify_rows,
     drop_exact_duplicates,
     key_suffix,
+    order_fits_packing,
     raise_unless_unique,
     resolve_keys,
 )
@@ -38,11 +41,6 @@ ORDER = S.ORDER
 RECOGNISED_BY = [c for c in S.RECORD_COLUMNS if c != S.KEY and c not in S.IMPUTED_COLUMNS]
 
 
-def value_of(cols: list[str]) -> Column:
-    """Several columns as one ``value`` to join on. Nulls in it equal each other."""
-    return F.struct(*cols).alias("value")
-
-
 def fingerprint(cols: list[str]) -> list[Column]:
     """Two independent 64-bit hashes of several columns, ``hash_1`` and ``hash_2``: rows
     have both in common if they are equal, null equal to null."""
@@ -51,32 +49,46 @@ def fingerprint(cols: list[str]) -> list[Column]:
     return [F.xxhash64(F.lit(i), nulls, *cols).alias(f"hash_{i}") for i in (1, 2)]
 
 
-def known_rows(published: DataFrame, new: DataFrame, key: str, order: str, same: list[str]) -> DataFrame:
+def known_rows(
+    published: DataFrame, new: DataFrame, key: str, order: str, same: list[str], shared: DataFrame | None = None
+) -> DataFrame:
     """``order`` of the rows of ``new`` whose key is published and whose ``same`` columns
-    equal those of any published row, null equal to null."""
-    candidates = join_by_key(new, published.select(key), key, "left_semi")
-    return candidates.select(order, value_of(same)).join(published.select(value_of(same)), "value", "left_semi").select(order)
+    equal those of any published row, null equal to null. ``shared`` may hold the keys
+    that are in both tables, if they are known."""
+    candidates = join_by_key(new, published.select(key) if shared is None else shared, key, "left_semi")
+    candidates = stage(candidates.select(order, *fingerprint(same)), "candidates")
+    hashes = ["hash_1", "hash_2"]
+    # As a rule few new rows are candidates. They then go to the published rows, not these to them.
+    seen = published.select(*fingerprint(same)).join(candidates, hashes, "left_semi")
+    return candidates.join(seen, hashes, "left_semi").select(order)
 
 
 def merged_rows(published: DataFrame, new_export: DataFrame) -> DataFrame:
     """The published table with a new raw export merged in: the 19 record columns.
 
-    The rows to resolve are staged; the result reads that copy."""
-    new = cleaning.CleaningRun(new_export).imputed
-    new = stage(drop_exact_duplicates(new, S.RECORD_COLUMNS, ORDER), "new-rows")
-    fresh = new.join(known_rows(published, new, S.KEY, ORDER, RECOGNISED_BY), ORDER, "left_anti")
+    The rows that need a decision are staged with it; the result reads that copy."""
+    run = cleaning.CleaningRun(new_export)
+    run.stage_standardized()
+    new = stage(drop_exact_duplicates(run.imputed, S.RECORD_COLUMNS, ORDER), "new-rows")
+    run.remove_staged()
+    # Each ID is published once, so neither side of this join has a hot key.
+    shared = stage(published.select(S.KEY).join(new.select(S.KEY).distinct(), S.KEY, "left_semi"), "shared-ids")
+    fresh = new.join(known_rows(published, new, S.KEY, ORDER, RECOGNISED_BY, shared), ORDER, "left_anti")
     # Published rows come before all new ones. An ID has at most one, so they can share a place.
-    first = new.agg(F.min(ORDER)).first()[0] or 0
-    rows = published.select(F.lit(0).cast("bigint").alias(ORDER), *S.RECORD_COLUMNS).unionByName(
-        fresh.withColumn(ORDER, F.col(ORDER) - first + 1)
-    )
+    first, last = new.agg(F.min(ORDER), F.max(ORDER)).first()
+    first, last = first or 0, last or 0
+    rows = published.join(shared, S.KEY, "left_semi").select(F.lit(0).cast("bigint").alias(ORDER), *S.RECORD_COLUMNS)
+    rows = rows.unionByName(fresh.withColumn(ORDER, F.col(ORDER) - first + 1))
+    packable = order_fits_packing(dict(rows.dtypes)[ORDER], 0, last - first + 1, len(S.RECORD_COLUMNS))
     rows = stage(cleaning.with_null_count(rows), "merged-rows")
     remove_staged(new)
-    largest = rows.agg(F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX))).first()[0]
-    classified = classify_rows(rows, S.KEY, S.IDENTITY, ORDER, "null_count")
+    ids = published.select(S.KEY).unionByName(rows.select(S.KEY))
+    largest = ids.agg(F.max(key_suffix(F.col(S.KEY), S.KEY_PREFIX))).first()[0]
+    classified = classify_rows(rows, S.KEY, S.IDENTITY, ORDER, "null_count", packable=packable)
     # New IDs follow the lines of the export alone, whichever ID they had before.
     classified = classified.withColumn("first_order", F.lit(0))
-    return resolve_keys(classified, S.KEY, ORDER, S.KEY_PREFIX, largest).select(*S.RECORD_COLUMNS)
+    resolved = resolve_keys(classified, S.KEY, ORDER, S.KEY_PREFIX, largest).select(*S.RECORD_COLUMNS)
+    return published.join(shared, S.KEY, "left_anti").select(*S.RECORD_COLUMNS).unionByName(resolved)
 
 
 def merge_new_export(spark: SparkSession, published_path: str, new_export: DataFrame, fmt: str = "parquet") -> DataFrame:

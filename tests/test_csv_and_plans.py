@@ -4,7 +4,7 @@ import re
 from rosterkit.plans import cleaning, features, reports
 from rosterkit.schema import CLEAN_SCHEMA, RECORD_COLUMNS
 from rosterkit.sources.csv_io import read_table, write_table
-from rosterkit.sources.raw_export import mark_raw_missing
+from rosterkit.sources.raw_export import mark_raw_missing, read_raw_export
 from test_features_reports import clean_rows
 from conftest import raw_rows
 
@@ -49,6 +49,14 @@ def test_cleaning_plan_has_no_python_and_no_unpartitioned_row_window(spark):
     run.remove_staged()
 
 
+def test_the_raw_export_is_read_once_to_decide_on_its_rows(spark, scratch):
+    raw_rows(spark, [{}, {"Employee_ID": "EMP1002"}]).write.parquet(f"{scratch}/raw")
+    run = cleaning.CleaningRun(read_raw_export(spark, f"{scratch}/raw"))
+    assert run.classified.count() == 2
+    assert not any(f"{scratch}/raw" in file for file in run.imputed.inputFiles())
+    run.remove_staged()
+
+
 def test_cohort_filters_reach_the_scan(spark, scratch):
     path = f"{scratch}/clean"
     write_table(clean_rows(spark, [{"Department": "x"}, {}]), path)

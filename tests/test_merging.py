@@ -9,6 +9,7 @@ from conftest import raw_rows
 from rosterkit.operators.identity import DuplicateKeyError
 from rosterkit.plans import cleaning, merging
 from rosterkit.schema import CLEAN_SCHEMA
+from rosterkit.session import stage
 from rosterkit.sources.csv_io import read_table, write_table
 from rosterkit.sources.raw_export import mark_raw_missing
 from rosterkit.sources.versions import ConcurrentWriteError, current_version, new_version, version_number
@@ -51,6 +52,42 @@ def test_published_ids_stay_and_new_people_get_new_ones(spark, scratch):
     assert len(ids(again)) == 6
 
 
+def test_known_rows_are_those_equal_to_any_published_row(spark):
+    schema = "line_no long, id string, x string, y string, v double"
+    published = spark.createDataFrame([(0, "A", "a", None, 0.0), (0, "B", None, None, None), (0, "C", "c", "c", 1.0)], schema)
+    new = [
+        (1, "A", "a", None, -0.0),  # equal, null and zero included
+        (2, "A", None, "a", 0.0),  # the null stands elsewhere
+        (3, "A", None, None, None),  # equal to the row of another ID
+        (3, "A", None, None, None),
+        (4, "D", "c", "c", 1.0),  # its ID isn't published
+        (5, None, "c", "c", 1.0),
+        (6, "C", "c", "c", None),
+    ]
+    new = spark.createDataFrame(new, schema)
+    shared = spark.createDataFrame([("A",), ("C",)], "id string")
+    for keys in (None, shared):
+        known = merging.known_rows(published, new, "id", "line_no", ["x", "y", "v"], keys)
+        assert {r.line_no for r in known.collect()} == {1, 3}
+
+
+def test_only_rows_that_share_an_id_with_new_ones_are_decided_on(spark, scratch, monkeypatch):
+    staged = {}
+
+    def counted(df, label):
+        table = stage(df, label)
+        staged[label] = table.count()
+        return table
+
+    monkeypatch.setattr(merging, "stage", counted)
+    path = f"{scratch}/staff"
+    publish(spark, path, [{"Employee_ID": f"EMP{i}", "Name": f"Ada {i}"} for i in range(1, 21)])
+    new = [{"Employee_ID": "EMP3", "Name": "Bo"}, {"Employee_ID": "EMP30", "Name": "Cy"}]
+    merged = ids(merging.merge_new_export(spark, path, mark_raw_missing(raw_rows(spark, new))))
+    assert len(merged) == 22 and merged["EMP31"] == ("Bo", 30.0)
+    assert staged["merged-rows"] == 3
+
+
 def test_a_failed_merge_leaves_the_published_table(spark, scratch):
     path = f"{scratch}/staff"
     before = ids(publish(spark, path))
