trace_raw_rows: number new IDs once, hash and shuffle only removed lines

Symptom: tracing lines read 2.74 million rows for 0.17 million raw ones. New IDs were numbered twice, and every decided row was written again with a hash of its values, then shuffled to be found by the few copies.
Evidence: over 1.7 million raw rows, writing the hashed rows took 20 of 228 CPU seconds and the join shuffled 70 MB to match 70,035 lines.
Fix: the rows with new IDs are kept and used for both the cleaned table and the trace. Removed lines are staged first, so a small set of them goes to the decided rows. Places of nulls are hashed without making text of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2486 -> 1513 s, shuffle 6.65 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.68 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 521 -> 521 MB; at 6 GB of input CPU 10400 -> 5540 s, shuffle 40.18 -> 30.03 GB, spill 0.00 -> 0.00 GB, read 34.89 -> 34.59 GB, longest task 57 -> 51 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2523 -> 1731 s, shuffle 6.65 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.68 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 521 -> 521 MB.

@@ -199,15 +199,22 @@ def assign_new_keys(
 
 
 def resolve_keys(
-    classified: DataFrame, key: str, order: str, prefix: str, max_suffix: int | None
+    classified: DataFrame,
+    key: str,
+    order: str,
+    prefix: str,
+    max_suffix: int | None,
+    rekeyed: DataFrame | None = None,
 ) -> DataFrame:
     """Rows after resolution: kept rows as they are, re-keyed rows with new
-    keys, less complete re-entries dropped. Same columns as ``classified``."""
+    keys, less complete re-entries dropped. Same columns as ``classified``.
+    ``rekeyed`` may hold what :func:`assign_new_keys` made of the rows to re-key."""
     kept = classified.where(F.col("action") == KEEP)
-    rekeyed = assign_new_keys(
-        classified.where(F.col("action") == REKEY), key, order, "first_order", prefix, max_suffix
-    ).drop("old_key")
-    return kept.unionByName(rekeyed)
+    if rekeyed is None:
+        rekeyed = assign_new_keys(
+            classified.where(F.col("action") == REKEY), key, order, "first_order", prefix, max_suffix
+        )
+    return kept.unionByName(rekeyed.drop("old_key"))
 
 
 def check_unique(df: DataFrame, key: str) -> DataFrame:

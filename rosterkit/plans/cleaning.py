@@ -147,6 +147,7 @@ class CleaningRun:
         self._deduplicated = None
         self._staged: list[DataFrame] = []
         self._classified = None
+        self._renamed = None
         self._max_suffix = None
         self._max_suffix_known = False
 
@@ -207,15 +208,20 @@ class CleaningRun:
 
     def rekeyed(self) -> DataFrame:
         """``line_no``, ``old_id``, ``new_id`` of every re-keyed row."""
-        rows = self.classified.where(F.col("action") == REKEY)
-        renamed = assign_new_keys(
-            rows.select(ORDER, S.KEY, "first_order"), S.KEY, ORDER, "first_order", S.KEY_PREFIX, self.max_suffix()
-        )
+        renamed = self._renamed
+        if renamed is None:
+            renamed = self._with_new_ids(self.classified.select(ORDER, S.KEY, "first_order", "action"))
         return renamed.select(ORDER, F.col("old_key").alias("old_id"), F.col(S.KEY).alias("new_id"))
 
+    def _with_new_ids(self, classified: DataFrame) -> DataFrame:
+        rows = classified.where(F.col("action") == REKEY)
+        return assign_new_keys(rows, S.KEY, ORDER, "first_order", S.KEY_PREFIX, self.max_suffix())
+
     def resolved(self) -> DataFrame:
         """``line_no`` and the 19 record columns of every surviving row."""
-        return resolve_keys(self.classified, S.KEY, ORDER, S.KEY_PREFIX, self.max_suffix()).select(
+        if self._renamed is None:
+            self._renamed = self._with_new_ids(self.classified)
+        return resolve_keys(self.classified, S.KEY, ORDER, S.KEY_PREFIX, self.max_suffix(), self._renamed).select(
             ORDER, *S.RECORD_COLUMNS
         )
 

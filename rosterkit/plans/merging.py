@@ -45,8 +45,8 @@ def fingerprint(cols: list[str]) -> list[Column]:
     """Two independent 64-bit hashes of several columns, ``hash_1`` and ``hash_2``: rows
     have both in common if they are equal, null equal to null."""
     # A null leaves a hash as it is, so the places of nulls are hashed as well.
-    nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in cols))
-    return [F.xxhash64(F.lit(i), nulls, *cols).alias(f"hash_{i}") for i in (1, 2)]
+    nulls = [F.col(c).isNull() for c in cols]
+    return [F.xxhash64(F.lit(i), *nulls, *cols).alias(f"hash_{i}") for i in (1, 2)]
 
 
 def known_rows(
@@ -117,22 +117,24 @@ def trace_raw_rows(raw: DataFrame) -> DataFrame:
     """
     run = cleaning.CleaningRun(raw)
     cleaning.checked_rows(run)
-    new_ids = run.rekeyed().select(ORDER, "new_id")
-    dropped = F.col("action") == DROP
-    decided = run.classified.join(new_ids, ORDER, "left").select(
-        F.col(ORDER).alias("decided"),
-        F.when(F.col("action") == KEEP, "kept").when(F.col("action") == REKEY, "rekeyed").otherwise("reentry").alias("fate"),
-        F.when(dropped, F.col("keep_order")).otherwise(F.col(ORDER)).alias("kept_line_no"),
-        F.coalesce("new_id", S.KEY).alias("final_id"),
-        F.col(S.KEY).alias("original_id"),
-        *fingerprint(S.RECORD_COLUMNS),
-    )
-    decided = stage(decided, "decisions")
-    own = decided.select(F.col("decided").alias(ORDER), "original_id", "fate", "kept_line_no", "final_id")
+    new_ids = stage(run.rekeyed().select(F.col(ORDER).alias("decided"), "new_id"), "new-ids")
+    decided = run.classified.withColumnRenamed(ORDER, "decided")
+
+    def traced(lines: DataFrame, fate: Column) -> DataFrame:
+        return lines.join(new_ids, "decided", "left").select(
+            ORDER,
+            F.col(S.KEY).alias("original_id"),
+            fate.alias("fate"),
+            F.when(F.col("action") == DROP, F.col("keep_order")).otherwise(F.col("decided")).alias("kept_line_no"),
+            F.coalesce("new_id", S.KEY).alias("final_id"),
+        )
+
+    facts = ["decided", S.KEY, "action", "keep_order"]
+    fate = F.when(F.col("action") == KEEP, "kept").when(F.col("action") == REKEY, "rekeyed").otherwise("reentry")
+    own = traced(decided.select(*facts, F.col("decided").alias(ORDER)), fate)
 
     lines = run.imputed.select(ORDER, *fingerprint(S.RECORD_COLUMNS))
-    removed = lines.join(decided.select(F.col("decided").alias(ORDER)), ORDER, "left_anti").dropDuplicates([ORDER])
-    copies = removed.join(decided, ["hash_1", "hash_2"]).select(
-        ORDER, "original_id", F.lit("copy").alias("fate"), "kept_line_no", "final_id"
-    )
-    return own.unionByName(copies)
+    removed = lines.join(run.classified.select(ORDER), ORDER, "left_anti").dropDuplicates([ORDER])
+    removed = stage(removed, "removed-lines")
+    copied = removed.join(decided.select(*facts, *fingerprint(S.RECORD_COLUMNS)), ["hash_1", "hash_2"])
+    return own.unionByName(stage(traced(copied, F.lit("copy")), "copied-lines"))

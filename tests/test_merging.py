@@ -6,6 +6,7 @@ import os
 import pytest
 from conftest import raw_rows
 
+from rosterkit.operators import sequence
 from rosterkit.operators.identity import DuplicateKeyError
 from rosterkit.plans import cleaning, merging
 from rosterkit.schema import CLEAN_SCHEMA
@@ -133,6 +134,31 @@ def test_tracing_shuffles_no_whole_rows_to_find_copied_lines(spark):
     assert len(read) >= 3 and sum("Job_Title" in line for line in read) <= 1
 
 
+def test_tracing_numbers_new_ids_once_and_hashes_only_removed_lines(spark, monkeypatch):
+    staged = {}
+
+    def counted(df, label):
+        table = stage(df, label)
+        staged.setdefault(label, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(merging, "stage", counted)
+    monkeypatch.setattr(sequence, "stage", counted)
+    rows = [
+        {"line_no": 1, "Name": "Ada", "Job_Title": None},
+        {"line_no": 2, "Name": None, "Job_Title": None},
+        {"line_no": 3, "Name": None, "Job_Title": None},  # a copy, nulls included
+        {"line_no": 4, "Name": "Bo"},
+        {"line_no": 5, "Employee_ID": "EMP7", "Name": None},
+    ]
+    traced = merging.trace_raw_rows(mark_raw_missing(raw_rows(spark, rows)))
+    assert sorted(map(tuple, traced.collect())) == [
+        (1, "EMP1001", "kept", 1, "EMP1001"), (2, "EMP1001", "rekeyed", 2, "EMP1002"),
+        (3, "EMP1001", "copy", 2, "EMP1002"), (4, "EMP1001", "rekeyed", 4, "EMP1003"), (5, "EMP7", "kept", 5, "EMP7"),
+    ]
+    assert staged == {"numbered": [2], "new-ids": [2], "removed-lines": [1], "copied-lines": [1]}
+
+
 def test_a_write_that_fails_midway_leaves_the_old_table(spark, scratch):
     path = f"{scratch}/table"
     write_table(spark.range(3), path)
