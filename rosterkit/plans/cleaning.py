@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterkit import schema as S
 from rosterkit.operators.derive import row_null_count
@@ -159,9 +160,13 @@ class CleaningRun:
 
     def stage_standardized(self) -> None:
         """Write the standardized rows once. Passes that begin after this read that
-        copy instead of scanning and standardizing the raw export again."""
-        self._standardized, self._imputed = stage(self.standardized, "standardized"), None
-        self._staged.append(self._standardized)
+        copy instead of scanning and standardizing the raw export again. Rows ordered
+        by their places in files are numbered in that order from then on."""
+        rows = stage(self.standardized, "standardized")
+        self._staged.append(rows)
+        if isinstance(rows.schema[ORDER].dataType, T.StructType):
+            rows = number_source_order(rows, ORDER)
+        self._standardized, self._imputed = rows, None
 
     @property
     def imputed(self) -> DataFrame:
@@ -276,12 +281,7 @@ def clean_csv_export(
 ) -> DataFrame:
     """Clean a headed CSV export of the 19 record columns; "first" follows
     the rows' position in the files. ``line_breaks``: see :func:`read_raw_csv`."""
-    # Text is parsed once; later passes read the staged copy.
-    rows = stage(read_raw_csv(spark, csv_path, ORDER, line_breaks), "csv-rows")
-    try:
-        return clean_to_path(spark, number_source_order(rows, ORDER), out_path, fmt)
-    finally:
-        remove_staged(rows)
+    return clean_to_path(spark, read_raw_csv(spark, csv_path, ORDER, line_breaks), out_path, fmt)
 
 
 def checked_rows(run: CleaningRun) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterkit.functions import nan_to_null, null_if_token
+from rosterkit.operators.joins import broadcast_if_small
 from rosterkit.schema import (
     CLEAN_SCHEMA,
     MISSING_TOKENS,
@@ -110,14 +111,16 @@ def source_order(df: DataFrame, out: str) -> DataFrame:
 
 def number_source_order(df: DataFrame, order_col: str) -> DataFrame:
     """The places of :func:`source_order` as numbers that sort the same and need no file
-    names. ``df`` is read twice, so it should be staged."""
+    names. ``df`` is read at once to find its splits, and again by whoever uses the
+    result, so it should be staged."""
     place = F.col(order_col)
     split = F.struct(place["file"].alias("file"), place["block"].alias("block"))
     # One row per split of a file, so the global window is over a small table.
     splits = df.select(split.alias("__split")).distinct()
     splits = splits.withColumn("__rank", F.row_number().over(Window.orderBy("__split")).cast("bigint"))
+    splits = broadcast_if_small(splits)
     row = place["row"].bitwiseAND(F.lit((1 << 33) - 1))  # the row's index in its partition
-    numbered = df.withColumn("__split", split).join(F.broadcast(splits), "__split")
+    numbered = df.withColumn("__split", split).join(splits, "__split")
     return numbered.withColumn(order_col, F.shiftleft("__rank", 33) + row).select(*df.columns)
 
 

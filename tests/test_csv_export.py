@@ -71,6 +71,22 @@ def test_first_row_follows_file_order_across_files(spark, scratch):
     assert cleaned == {"Ada Lane": "EMP1001", "Zed Moor": "EMP1002"}
 
 
+def test_csv_rows_are_staged_once_before_they_are_decided_on(spark, scratch, monkeypatch):
+    from rosterkit.session import stage
+
+    labels = []
+    monkeypatch.setattr(cleaning, "stage", lambda df, label: labels.append(label) or stage(df, label))
+    path = f"{scratch}/export.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up rows: one without a name, twice, and one with only an ID.
+        nameless = LINES[1].replace("Bo Chen", "")
+        fh.write("\n".join([HEADER, LINES[1], nameless, nameless, "EMP7" + "," * (len(RECORD_COLUMNS) - 1)]) + "\n")
+    cleaned = cleaning.clean_csv_export(spark, path, f"{scratch}/out")
+    # The nameless row is another entry of the same person.
+    assert {r.Employee_ID: r.Name for r in cleaned.collect()} == {"EMP1002": "Bo Chen", "EMP7": None}
+    assert labels == ["standardized", "classified"]
+
+
 def test_places_in_files_become_numbers_in_the_same_order(spark):
     from rosterkit.sources.raw_export import number_source_order
 
